@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentiflow.functions.metrics import metrics_report
 from sentiflow.operators.training import servable
 
 CV_CLASS_SUFFIX = "CrossValidatorModel"
@@ -85,3 +86,13 @@ def score_with_all_models(frame: DataFrame, models: Mapping[str, object],
         F.struct(F.lit(name).alias("model"), F.col(f"prediction__{name}").alias("prediction"))
         for name in models]))
     return scored.select(*keep, tagged.alias("_scored")).select("_scored.model", *keep, "_scored.prediction")
+
+
+def report_by_model(frame: DataFrame, models: Mapping[str, object], label_col: str = "label") -> DataFrame:
+    """Confusion counts and metrics of every model's predictions against ``label_col``.
+
+    All models score the same rows in one plan and one grouped aggregate
+    reports them.
+    """
+    scored = score_with_all_models(frame, models, keep=[label_col])
+    return metrics_report(scored, ["model"], label=label_col, prediction="prediction")

@@ -25,7 +25,9 @@ from sentiflow.operators import features as fx
 
 log = logging.getLogger(__name__)
 
-# Grids of the two tuned models, in grid order.
+# Grids of the two tuned models.  Points are listed with the feature width
+# varying fastest; the grid builder varies the parameter added last slowest,
+# so the grids are added in reverse.
 LR_NUM_FEATURES = [10, 100, 1000]
 LR_REG_PARAMS = [0.1, 0.01]
 RF_NUM_FEATURES = [10, 100, 1000]
@@ -89,8 +91,8 @@ def lr_cv_estimator(s: TrainingSettings) -> CrossValidator:
     lr = LogisticRegression(maxIter=s.lr_max_iter)
     pipeline = Pipeline(stages=[fx.tokenizer("text", "tokens"), hashing, lr])
     grid = (ParamGridBuilder()
-            .addGrid(hashing.numFeatures, s.lr_grid["num_features"])
             .addGrid(lr.regParam, s.lr_grid["reg_param"])
+            .addGrid(hashing.numFeatures, s.lr_grid["num_features"])
             .build())
     return cross_validator(pipeline, grid, BinaryClassificationEvaluator(), s)
 
@@ -115,9 +117,9 @@ def rf_cv_estimator(s: TrainingSettings, indexer: StringIndexerModel) -> CrossVa
         to_label_prediction(),
     ])
     grid = (ParamGridBuilder()
-            .addGrid(hashing.numFeatures, s.rf_grid["num_features"])
-            .addGrid(rf.impurity, s.rf_grid["impurity"])
             .addGrid(rf.maxDepth, s.rf_grid["max_depth"])
+            .addGrid(rf.impurity, s.rf_grid["impurity"])
+            .addGrid(hashing.numFeatures, s.rf_grid["num_features"])
             .build())
     evaluator = BinaryClassificationEvaluator(labelCol="label_index")
     return cross_validator(pipeline, grid, evaluator, s)
@@ -142,35 +144,28 @@ def with_folds(df: DataFrame, s: TrainingSettings, id_col: str = "id") -> DataFr
 
 GRID_SCHEMA = T.StructType([
     T.StructField("grid_index", T.IntegerType()),
-    T.StructField("num_features", T.IntegerType()),
-    T.StructField("reg_param", T.DoubleType()),
-    T.StructField("impurity", T.StringType()),
-    T.StructField("max_depth", T.IntegerType()),
+    T.StructField("params", T.MapType(T.StringType(), T.StringType())),
     T.StructField("avg_metric", T.DoubleType()),
     T.StructField("std_metric", T.DoubleType()),
     T.StructField("chosen", T.BooleanType()),
 ])
 
-_PARAM_FIELDS = {"numFeatures": "num_features", "regParam": "reg_param",
-                 "impurity": "impurity", "maxDepth": "max_depth"}
-
 
 def grid_table(spark: SparkSession, cv_model: CrossValidatorModel) -> DataFrame:
-    """One row per grid point of a fitted search, with its mean metric.
+    """One row per grid point of a fitted search: its settings and mean metric.
 
-    ``chosen`` marks the first point with the highest mean, the one the
-    search refits.  The table has one row per grid point, so it is built on
-    the driver from the model's own summary.
+    ``params`` maps each tuned parameter's name to its value as text;
+    ``chosen`` marks the first point with the highest mean, the one the search
+    refits.  The table has one row per grid point, so it is built on the
+    driver from the model's own summary.
     """
-    metrics = list(cv_model.avgMetrics)
-    stds = list(getattr(cv_model, "stdMetrics", []) or [None] * len(metrics))
+    metrics = [float(m) for m in cv_model.avgMetrics]
+    stds = list(getattr(cv_model, "stdMetrics", None) or [None] * len(metrics))
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     rows = []
     for i, point in enumerate(cv_model.getEstimatorParamMaps()):
-        values = {_PARAM_FIELDS[p.name]: v for p, v in point.items() if p.name in _PARAM_FIELDS}
-        rows.append((i, values.get("num_features"), values.get("reg_param"), values.get("impurity"),
-                     values.get("max_depth"), float(metrics[i]),
-                     None if stds[i] is None else float(stds[i]), i == best))
+        params = {p.name: str(v) for p, v in point.items()}
+        rows.append((i, params, metrics[i], None if stds[i] is None else float(stds[i]), i == best))
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
