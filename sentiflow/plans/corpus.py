@@ -191,14 +191,18 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary of the cleaned training words: occurrences and rows holding each word.
 
-    A row counts towards ``docs`` at the first position of each of its words,
-    so no row identity or second pass is needed.
+    Each row contributes one entry per occurrence and one per distinct word,
+    tagged apart, in a single explode; one aggregate sums both, so the text
+    is cleaned once and no row identity is needed.
     """
     frame = fr.prepare_training_frame(training_rows(spark, tables_dir))
-    pieces = frame.select("words", F.posexplode("words").alias("pos", "word"))
-    first = F.array_position("words", F.col("word")) == F.col("pos") + 1
-    return pieces.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
-                                      F.count(F.when(first, 1)).alias("docs"))
+    occurrences = F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("occ"),
+                                                          F.lit(0).alias("doc")))
+    holders = F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("occ"),
+                                                                        F.lit(1).alias("doc")))
+    pieces = frame.select(F.explode(F.concat(occurrences, holders)).alias("p")).select("p.*")
+    return pieces.groupBy("word").agg(F.sum("occ").cast("long").alias("count"),
+                                      F.sum("doc").cast("long").alias("docs"))
 
 
 _SQL_VALID = "sentiment IN (0, 1) AND sentiment_text IS NOT NULL"

@@ -16,9 +16,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    A Parquet file splits only at row-group boundaries, so a small table held
+    in one row group would be cleaned and tokenised by a single task.  Large
+    inputs have far more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read table ``name`` with its declared schema, spread over the cores."""
+    return spread(spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name)))
 
 
 def read_train_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
