@@ -10,7 +10,7 @@ so it survives a reload.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
@@ -52,7 +52,7 @@ class TrainingSettings:
     w2v_vector_size: int = 3
     w2v_min_count: int = 0
     w2v_window: int = 5
-    w2v_partitions: int = 1
+    w2v_partitions: int | None = None
     lr_grid: dict = field(default_factory=lambda: {"num_features": LR_NUM_FEATURES,
                                                    "reg_param": LR_REG_PARAMS})
     rf_grid: dict = field(default_factory=lambda: {"num_features": RF_NUM_FEATURES,
@@ -75,7 +75,14 @@ def svm_tf_estimator(s: TrainingSettings) -> Pipeline:
 
 
 def word2vec(s: TrainingSettings) -> Word2Vec:
-    """3-wide word vectors of the cleaned words; every word is kept by default."""
+    """3-wide word vectors of the cleaned words; every word is kept by default.
+
+    Training is spread over ``w2v_partitions`` tasks (by default one per core
+    of the session) instead of one, so the corpus never passes through a
+    single task.  The vocabulary itself (one entry per distinct word) is
+    gathered on the driver by Spark's implementation; raise
+    ``w2v_min_count`` to bound it on very large corpora.
+    """
     return Word2Vec(vectorSize=s.w2v_vector_size, minCount=s.w2v_min_count, windowSize=s.w2v_window,
                     numPartitions=s.w2v_partitions, seed=s.seed, inputCol="words", outputCol="features")
 
@@ -182,6 +189,8 @@ def fit_models(training: DataFrame, s: TrainingSettings | None = None) -> Traine
     """Fit the four classifiers on a training frame (``id, label, text, words``)."""
     s = s or TrainingSettings()
     spark = training.sparkSession
+    if s.w2v_partitions is None:
+        s = replace(s, w2v_partitions=spark.sparkContext.defaultParallelism)
     frame = with_folds(training, s).persist()
     try:
         indexer = fx.fit_label_indexer(frame, "label", "label_index")
