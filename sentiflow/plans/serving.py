@@ -14,6 +14,7 @@ from sentiflow.operators import models as md
 from sentiflow.plans.training import training_run
 from sentiflow.session import new_run_dir
 from sentiflow.sources import tables as tb
+from sentiflow.streaming import preview as pv
 from sentiflow.streaming import scoring as sc
 from sentiflow.streaming import source as src
 from sentiflow.streaming import wordcount as wc
@@ -128,17 +129,21 @@ def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def serve(spark: SparkSession, lines: DataFrame, models: dict, run_dir: str,
-          trigger: dict | None = None) -> list:
-    """Start the Serve program's two queries on one replayable line source.
+          trigger: dict | None = None, preview: bool = False) -> list:
+    """Start the Serve program's queries on one replayable line source.
 
     One keeps the running word count and its snapshot, the other appends
     every model's predictions to the log; each has its own checkpoint, so
-    either resumes after a stop without loss or double counting.
+    either resumes after a stop without loss or double counting.  With
+    ``preview`` a third query prints the first ten lines of every batch.
     """
     counts = wc.start_word_count_snapshot(lines, f"{run_dir}/snapshot", f"{run_dir}/checkpoints/word_count",
                                           trigger, text_dir=f"{run_dir}/word_counts")
     scoring = sc.start_scoring(lines, models, f"{run_dir}/log", f"{run_dir}/checkpoints/scoring", trigger)
-    return [counts, scoring]
+    started = [counts, scoring]
+    if preview:
+        started.append(pv.start_line_preview(lines, 10, trigger))
+    return started
 
 
 def serve_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
