@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
 from sentiflow.functions.metrics import metrics_report
@@ -88,6 +89,25 @@ def score_with_all_models(frame: DataFrame, models: Mapping[str, object],
     return scored.select(*keep, tagged.alias("_scored")).select("_scored.model", *keep, "_scored.prediction")
 
 
+def agreement_histogram(scored: DataFrame, prediction_cols: Sequence[str]) -> DataFrame:
+    """How many rows each number of models predicted positive: ``positive_models, lines, share``.
+
+    The count per row is a projection over the prediction columns of one
+    wide row, so no shuffle by row is needed; the histogram has at most one
+    key per possible count, and every count from 0 to the number of models
+    gets a row, zero included.
+    """
+    positives = sum((F.coalesce((F.col(c) == 1).cast("int"), F.lit(0)) for c in prediction_cols), F.lit(0))
+    counted = scored.select(positives.alias("positive_models")).groupBy("positive_models").agg(
+        F.count(F.lit(1)).alias("lines"))
+    every_count = scored.sparkSession.range(len(prediction_cols) + 1).select(
+        F.col("id").cast("int").alias("positive_models"))
+    histogram = F.broadcast(every_count).join(counted, "positive_models", "left").fillna(0, ["lines"])
+    total = F.sum("lines").over(Window.partitionBy())
+    return histogram.select("positive_models", "lines",
+                            F.try_divide(F.col("lines").cast("double"), total).alias("share"))
+
+
 def report_by_model(frame: DataFrame, models: Mapping[str, object], label_col: str = "label") -> DataFrame:
     """Confusion counts and metrics of every model's predictions against ``label_col``.
 

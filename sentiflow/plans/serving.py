@@ -41,6 +41,22 @@ def score_with_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.score_with_all_models(frame, models, keep=["line_id"])
 
 
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stream lines each number of saved models predicted positive.
+
+    ``positive_models, lines, share``: one row for every count from 0 to the
+    number of models.  The lines a count of 0 or of all models holds are
+    where the models agree; the counts in between show how often they
+    disagree, which the hand labels alone can't, since they cover few lines.
+    Every model scores the same rows in one projection, so the lines are
+    read and cleaned once.
+    """
+    models = served_models(spark, tables_dir)
+    frame = fr.prepare_serving_frame(tb.read_stream_lines(spark, tables_dir), keep=())
+    scored = md.add_predictions(frame, models)
+    return md.agreement_histogram(scored, [f"prediction__{name}" for name in models])
+
+
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save every fitted model again (overwriting), reload it by class and compare predictions.
 
@@ -114,6 +130,20 @@ def stream_word_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(_run_word_count(spark, tables_dir)).select("word", "count", "rank", "entry")
 
 
+def word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changed counts of every micro-batch of the line stream: ``batch_id, word, count``.
+
+    The incremental form of the snapshot: each batch appends only the words
+    whose all-time count changed, with their new totals, so a vocabulary too
+    large to rewrite every batch costs only its changes.  The latest row per
+    word is its current total.
+    """
+    run = new_run_dir(spark, "word_count_updates")
+    query = wc.start_word_count_updates(_line_source(spark, tables_dir), f"{run}/updates", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/updates").select("batch_id", "word", "count")
+
+
 def read_scored_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The prediction log written by the scoring stream; ``model`` comes from its partitions."""
     return spark.read.parquet(log_dir).select("model", "scored_at", "text", "prediction")

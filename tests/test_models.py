@@ -96,3 +96,21 @@ def test_reloaded_models_predict_the_same_also_on_a_stream(spark, fitted, scratc
     sc.start_scoring(stream, reloaded, f"{scratch}/log", f"{scratch}/checkpoint").awaitTermination()
     logged = spark.read.parquet(f"{scratch}/log").select("model", "text", "prediction")
     assert sorted(map(tuple, logged.collect())) == sorted(map(tuple, batch.select("model", "text", "prediction").collect()))
+
+
+def test_agreement_histogram_matches_brute_force(spark):
+    rows = [(1, 1, 1), (0, 0, 0), (1, 0, None), (None, None, None), (1, 1, 0), (0, 1, 1), (1, 1, 1)]
+    frame = spark.createDataFrame(rows, "a int, b int, c int")
+    got = {r.positive_models: (r.lines, r.share)
+           for r in md.agreement_histogram(frame, ["a", "b", "c"]).collect()}
+    want = {k: 0 for k in range(4)}
+    for row in rows:
+        want[sum(1 for v in row if v == 1)] += 1
+    assert {k: v[0] for k, v in got.items()} == want
+    assert all(abs(share - want[k] / len(rows)) < 1e-12 for k, (_, share) in got.items())
+
+
+def test_agreement_histogram_of_no_rows_has_null_shares(spark):
+    frame = spark.createDataFrame([], "a int, b int")
+    got = sorted(tuple(r) for r in md.agreement_histogram(frame, ["a", "b"]).collect())
+    assert got == [(0, 0, None), (1, 0, None), (2, 0, None)]
