@@ -10,6 +10,7 @@ so it survives a reload.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,11 +40,16 @@ MODEL_NAMES = ("svm_tf", "svm_w2v", "lr_cv", "rf_cv")
 
 @dataclass
 class TrainingSettings:
-    """Hyper-parameters; the defaults are those of the original jobs."""
+    """Hyper-parameters and sizes.
+
+    The model defaults are those of the original jobs.  Unset sizes
+    (``parallelism``, ``w2v_partitions``) follow the session, see
+    :meth:`for_session`.
+    """
 
     seed: int = 20260302
     num_folds: int = 2
-    parallelism: int = 2
+    parallelism: int | None = None
     svm_tf_features: int = 100
     svm_tf_max_iter: int = 10
     svm_tf_reg_param: float = 0.1
@@ -59,6 +65,13 @@ class TrainingSettings:
                                                    "impurity": RF_IMPURITIES,
                                                    "max_depth": RF_MAX_DEPTHS})
 
+    def for_session(self, spark: SparkSession) -> "TrainingSettings":
+        """Fill the unset sizes from the session: one Word2Vec partition and
+        up to one concurrent grid fit per core (at least two fits)."""
+        cores = spark.sparkContext.defaultParallelism
+        return replace(self, w2v_partitions=self.w2v_partitions or cores,
+                       parallelism=self.parallelism or max(2, cores))
+
 
 def to_label_prediction() -> SQLTransformer:
     """Final stage: expose the decoded label as the double ``prediction``."""
@@ -133,9 +146,16 @@ def rf_cv_estimator(s: TrainingSettings, indexer: StringIndexerModel) -> CrossVa
 
 
 def cross_validator(estimator, grid, evaluator, s: TrainingSettings) -> CrossValidator:
-    """k-fold grid search on the ``fold`` column, refitting the best point on all rows."""
+    """k-fold grid search on the ``fold`` column, refitting the best point on all rows.
+
+    Up to ``parallelism`` grid points (never more than the grid holds) are
+    fitted at once.  Each fit is a series of small jobs, so running several
+    side by side keeps the cores busy; the metrics and the chosen point do
+    not depend on it.
+    """
+    parallelism = max(1, min(len(grid), s.parallelism or 2))
     return CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                          numFolds=s.num_folds, parallelism=s.parallelism, seed=s.seed,
+                          numFolds=s.num_folds, parallelism=parallelism, seed=s.seed,
                           foldCol="fold")
 
 
@@ -187,28 +207,38 @@ class TrainedModels:
 
 def fit_models(training: DataFrame, s: TrainingSettings | None = None) -> TrainedModels:
     """Fit the four classifiers on a training frame (``id, label, text, words``)."""
-    s = s or TrainingSettings()
     spark = training.sparkSession
-    if s.w2v_partitions is None:
-        s = replace(s, w2v_partitions=spark.sparkContext.defaultParallelism)
+    s = (s or TrainingSettings()).for_session(spark)
     frame = with_folds(training, s).persist()
     try:
         indexer = fx.fit_label_indexer(frame, "label", "label_index")
-        log.info("fitting svm_tf")
-        svm_tf = svm_tf_estimator(s).fit(frame)
-        log.info("fitting svm_w2v")
-        svm_w2v = svm_w2v_estimator(s).fit(frame)
-        log.info("tuning lr_cv")
-        lr_cv = lr_cv_estimator(s).fit(frame)
-        log.info("tuning rf_cv")
-        rf_cv = rf_cv_estimator(s, indexer).fit(frame)
+        estimators = {"svm_tf": svm_tf_estimator(s), "svm_w2v": svm_w2v_estimator(s),
+                      "lr_cv": lr_cv_estimator(s), "rf_cv": rf_cv_estimator(s, indexer)}
+        models = fit_side_by_side(estimators, frame)
     finally:
         frame.unpersist()
-    models = {"svm_tf": svm_tf, "svm_w2v": svm_w2v, "lr_cv": lr_cv, "rf_cv": rf_cv}
-    grids = {"lr_cv": grid_table(spark, lr_cv), "rf_cv": grid_table(spark, rf_cv)}
+    grids = {"lr_cv": grid_table(spark, models["lr_cv"]), "rf_cv": grid_table(spark, models["rf_cv"])}
     return TrainedModels(models=models, indexer=indexer, grids=grids)
 
 
+def fit_side_by_side(estimators: dict, frame: DataFrame) -> dict:
+    """Fit independent estimators on the same frame from concurrent driver threads.
+
+    The models do not depend on each other and each fit is a series of small
+    jobs, so submitting them together lets the scheduler fill the cores with
+    the tasks of all of them.  Every fit is seeded and the frame is cached
+    before they start, so running them together changes when their jobs run,
+    not what they compute.
+    """
+    def fit(name):
+        log.info("fitting %s", name)
+        return estimators[name].fit(frame)
+
+    with ThreadPoolExecutor(max_workers=len(estimators), thread_name_prefix="fit") as pool:
+        futures = {name: pool.submit(fit, name) for name in estimators}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def servable(model):
     """The transformer that scores rows: a tuned model serves its best model."""
     return model.bestModel if isinstance(model, CrossValidatorModel) else model

@@ -122,7 +122,7 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str, estimator=None, gr
     per grid point.  By default it tunes a linear SVM on hashed raw-text
     counts over feature width and regularisation.
     """
-    s = settings or tr.TrainingSettings()
+    s = (settings or tr.TrainingSettings()).for_session(spark)
     out_dir = new_run_dir(spark, "cross_validate_grid")
     training = tr.with_folds(training_frame(spark, tables_dir, out_dir), s)
     if estimator is None:
