@@ -7,8 +7,10 @@ label, so these tests catch an inverted forest or an undecoded prediction.
 import random
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from sentiflow.operators import features as fx
 from sentiflow.operators import frames as fr
 from sentiflow.operators import models as md
 from sentiflow.operators import training as tr
@@ -114,3 +116,20 @@ def test_agreement_histogram_of_no_rows_has_null_shares(spark):
     frame = spark.createDataFrame([], "a int, b int")
     got = sorted(tuple(r) for r in md.agreement_histogram(frame, ["a", "b"]).collect())
     assert got == [(0, 0, None), (1, 0, None), (2, 0, None)]
+
+
+def test_document_vector_is_the_mean_of_its_word_vectors(spark, fitted):
+    frame, trained = fitted
+    w2v = trained.models["svm_w2v"].stages[0]
+    vectors = {r.word: r.vector for r in fx.word_vectors(w2v).collect()}
+    # Odd rows: a word the model never saw (adds zero but counts), and no words at all.
+    odd = spark.createDataFrame([(900, ["sunny", "neverseenword"]), (901, [])], "id long, words array<string>")
+    rows = frame.select("id", "words").unionByName(odd)
+    embedded = w2v.transform(rows).select("id", "words", vector_to_array("features").alias("v")).collect()
+    assert len(embedded) == frame.count() + 2
+    for r in embedded:
+        expected = [0.0] * 3
+        for word in r.words:
+            for k, x in enumerate(vectors.get(word, [0.0] * 3)):
+                expected[k] += x / len(r.words)
+        assert r.v == pytest.approx(expected, abs=1e-6), r.id

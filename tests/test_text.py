@@ -124,3 +124,22 @@ def test_expressions_stay_in_the_jvm(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_hashed_counts_add_up_to_the_tokens(spark):
+    texts = ["Happy happy HAPPY day", "", "   ", "a\tb\nc a", "one two three four five six", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    got = {r.id: r for r in fx.hashed_term_frequency(df, "text", 16).collect()}
+    assert set(got) == {i for i, t in enumerate(texts) if t is not None}
+    # Each token's bucket, taken from a row holding that token alone.
+    tokens = {tok for r in fx.tokenize(df).collect() for tok in r.tokens}
+    singles = spark.createDataFrame([(i, t) for i, t in enumerate(sorted(tokens))], "id long, text string")
+    bucket = {sorted(tokens)[r.id]: r.indices[0] for r in fx.hashed_term_frequency(singles, "text", 16).collect()}
+    for r in fx.tokenize(df).collect():
+        expected = {}
+        for tok in r.tokens:
+            expected[bucket[tok]] = expected.get(bucket[tok], 0.0) + 1.0
+        row = got[r.id]
+        assert list(row.indices) == sorted(expected)
+        assert list(row["values"]) == [expected[i] for i in sorted(expected)]
+        assert sum(row["values"]) == len(r.tokens)
