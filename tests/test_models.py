@@ -133,3 +133,21 @@ def test_document_vector_is_the_mean_of_its_word_vectors(spark, fitted):
             for k, x in enumerate(vectors.get(word, [0.0] * 3)):
                 expected[k] += x / len(r.words)
         assert r.v == pytest.approx(expected, abs=1e-6), r.id
+
+
+def test_report_counts_each_models_own_predictions(spark, fitted):
+    frame, trained = fitted
+    # Odd rows: one text labelled both ways, and an empty text.
+    odd = fr.prepare_training_frame(spark.createDataFrame(
+        [(950, 1, "happy sunny"), (951, 0, "happy sunny"), (952, 0, "")], "id long, label int, text string"))
+    rows = frame.unionByName(odd)
+    report = {r.model: r for r in md.report_by_model(rows, trained.models).collect()}
+    for name, model in trained.models.items():
+        scored = tr.servable(model).transform(rows).select("label", "prediction").collect()
+        cells = {"tp": 0, "tn": 0, "fp": 0, "fn": 0}
+        for r in scored:
+            key = ("t" if r.prediction == r.label else "f") + ("p" if r.prediction == 1 else "n")
+            cells[key] += 1
+        got = report[name]
+        assert (got.tp, got.tn, got.fp, got.fn) == (cells["tp"], cells["tn"], cells["fp"], cells["fn"]), name
+        assert got.accuracy == pytest.approx((cells["tp"] + cells["tn"]) / len(scored))
