@@ -94,3 +94,26 @@ def preview_batch_lines(lines: DataFrame, n: int = 10, seconds: int = 10) -> Dat
     return (batched.withColumn("pos", F.row_number().over(order))
                    .where(F.col("pos") <= n)
                    .select("batch_start", F.col("pos").cast("int").alias("pos"), "line_id", "line"))
+
+
+def unseen_words_by_batch(words: DataFrame, vocabulary: DataFrame, seconds: int = 10) -> DataFrame:
+    """Per arrival batch, how many cleaned words the models never saw in training.
+
+    ``words`` holds ``received_at`` and a ``words`` array per line;
+    ``vocabulary`` holds one ``word`` column.  Occurrences are first counted
+    per (batch, word), partial per task, so a word that is a third of the
+    stream reaches the join as one row per batch.  The vocabulary is joined
+    as a distinct set and Spark chooses the strategy from its measured size.
+    Batches whose lines hold no cleaned word give no row.
+    """
+    per_word = (words.select(arrival_batch("received_at", seconds).alias("batch_start"),
+                             F.explode("words").alias("word"))
+                     .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")))
+    known = vocabulary.select("word").distinct().withColumn("known", F.lit(True))
+    unseen = F.col("known").isNull()
+    return (per_word.join(known, "word", "left")
+                    .groupBy("batch_start")
+                    .agg(F.sum("n").alias("words"),
+                         F.coalesce(F.sum(F.when(unseen, F.col("n"))), F.lit(0)).cast("long").alias("unseen_words"),
+                         F.count(F.when(unseen, 1)).alias("distinct_unseen"))
+                    .withColumn("unseen_share", F.try_divide(F.col("unseen_words").cast("double"), F.col("words"))))

@@ -205,10 +205,10 @@ def cleaned_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       F.sum("doc").cast("long").alias("docs"))
 
 
-_SQL_VALID = "sentiment IN (0, 1) AND sentiment_text IS NOT NULL"
+SQL_VALID_CORPUS = "sentiment IN (0, 1) AND sentiment_text IS NOT NULL"
 CLEANED_WORD_COUNT_SQL = f"""
 WITH rows AS (SELECT row_number() OVER () AS rid, {sq.sql_split_words(sq.sql_clean('sentiment_text'))} AS words
-              FROM train_corpus WHERE {_SQL_VALID}),
+              FROM train_corpus WHERE {SQL_VALID_CORPUS}),
 pieces AS (SELECT rid, unnest(words) AS word FROM rows)
 SELECT word, count(*) AS count, count(DISTINCT rid) AS docs FROM pieces GROUP BY word
 """
@@ -264,5 +264,5 @@ INGEST_TRAINING_CORPUS_SQL = f"""
 SELECT item_id AS id, sentiment AS label, sentiment_text AS text,
        {sq.sql_clean('sentiment_text')} AS cleaned_text,
        {sq.sql_split_words(sq.sql_clean('sentiment_text'))} AS words
-FROM train_corpus WHERE {_SQL_VALID}
+FROM train_corpus WHERE {SQL_VALID_CORPUS}
 """

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentiflow.functions import text as tx
 from sentiflow.operators import frames as fr
 from sentiflow.operators import words as wd
+from sentiflow.plans import corpus
 from sentiflow.plans import sql_text as sq
 from sentiflow.sources import tables as tb
 
@@ -91,3 +93,35 @@ SELECT word, count, row_number() OVER (ORDER BY count, word) AS rank,
        '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS entry
 FROM c
 """
+
+
+def unseen_word_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 10-second arrival batch, the share of cleaned stream words absent from the training vocabulary.
+
+    The word-vector model embeds an unseen word as zero while still dividing
+    by it, so a rising share means the stream has drifted from the corpus the
+    models learned, before any hand label says so.
+    """
+    lines = tb.read_stream_lines(spark, tables_dir)
+    frame = fr.prepare_serving_frame(lines, keep=("received_at",))
+    training = fr.prepare_training_frame(corpus.training_rows(spark, tables_dir))
+    vocabulary = training.select(F.explode("words").alias("word"))
+    return wd.unseen_words_by_batch(frame, vocabulary, 10)
+
+
+UNSEEN_WORD_RATE_SQL = f"""
+WITH vocab AS (
+  SELECT DISTINCT unnest({sq.sql_split_words(sq.sql_clean('sentiment_text'))}) AS word
+  FROM train_corpus WHERE {corpus.SQL_VALID_CORPUS}),
+pieces AS (
+  SELECT make_timestamptz(CAST(floor(epoch_us(received_at) / 10000000) * 10000000 AS BIGINT)) AS batch_start,
+         unnest({sq.sql_split_words(sq.sql_clean('line'))}) AS word
+  FROM stream_lines),
+per_word AS (SELECT batch_start, word, count(*) AS n FROM pieces GROUP BY ALL)
+SELECT batch_start, CAST(sum(n) AS BIGINT) AS words,
+       CAST(coalesce(sum(n) FILTER (WHERE v.word IS NULL), 0) AS BIGINT) AS unseen_words,
+       count(*) FILTER (WHERE v.word IS NULL) AS distinct_unseen,
+       coalesce(sum(n) FILTER (WHERE v.word IS NULL), 0) / sum(n) AS unseen_share
+FROM per_word p LEFT JOIN vocab v ON p.word = v.word
+GROUP BY batch_start
+"""
