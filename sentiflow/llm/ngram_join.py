@@ -32,6 +32,8 @@ KEYS_PER_BUCKET = 2_000_000
 #: Sets and n-grams whose overlaps are counted in one task; larger clusters are cut into blocks.
 SETS_PER_BLOCK = 1024
 NGRAMS_PER_BLOCK = 2_000_000
+#: Rows (of under 100 bytes) up to which the list of texts to read again is sent to every executor.
+BROADCAST_ROWS = 500_000
 #: n-grams of the global order whose overlaps are counted at once.
 NGRAMS_PER_FRAGMENT = 4096
 
@@ -126,7 +128,7 @@ def _stars(keys: np.ndarray, owners: np.ndarray):
     return keys[first], least, _distinct_pairs(owners[tied], centre[tied])
 
 
-_KEYED = "bucket int, keys binary, owners binary"
+_KEYED = "bucket int, keys binary, places binary, owners binary"
 
 
 def _deal(buckets: int):
@@ -142,24 +144,29 @@ def _deal(buckets: int):
             keys, least, (a, b) = _stars(keys, owners)
             bucket = ((keys >> _U(32)) * _U(buckets)) >> _U(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=_U))
-            rows = [(k, keys[i:j].tobytes(), least[i:j].tobytes())
-                    for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
+            rows = []
+            for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if j > i:
+                    own, place = np.unique(least[i:j], return_inverse=True)
+                    rows.append((k, keys[i:j].tobytes(), place.astype(np.uint32).tobytes(), own.tobytes()))
             if len(a):
-                rows.append((-1 - int(a[0]) % buckets, a.tobytes(), b.tobytes()))
+                rows.append((-1 - int(a[0]) % buckets, a.tobytes(), None, b.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                ["bucket", "keys", "owners"])
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
+                ["bucket", "keys", "places", "owners"])
     return run
 
 
 def _meet(table: pa.Table) -> pa.Table:
     """Pairs of sets that share a fragment key, as ties to the smallest owner."""
-    left = b"".join(k.as_buffer() for k in table["keys"])
-    owners = np.frombuffer(b"".join(k.as_buffer() for k in table["owners"]), np.int64)
-    if table["bucket"][0].as_py() < 0:
-        a, b = _distinct_pairs(np.frombuffer(left, np.int64), owners)
+    paired = table["bucket"][0].as_py() < 0
+    left = np.frombuffer(b"".join(k.as_buffer() for k in table["keys"]), np.int64 if paired else _U)
+    owners = [np.frombuffer(k.as_buffer(), np.int64) for k in table["owners"]]
+    if paired:
+        a, b = _distinct_pairs(left, np.concatenate(owners))
     else:
-        _, _, (a, b) = _stars(np.frombuffer(left, _U), owners)
+        places = (np.frombuffer(k.as_buffer(), np.uint32) for k in table["places"])
+        _, _, (a, b) = _stars(left, np.concatenate([o[p] for o, p in zip(owners, places, strict=True)]))
     return pa.table({"a": a, "b": b})
 
 
@@ -258,6 +265,8 @@ def ngram_links(docs: DataFrame, work: Workspace, size: int = 5, percent: int =
         F.ceil(F.count("*") / SETS_PER_BLOCK), F.ceil(F.sum("size") / NGRAMS_PER_BLOCK)).cast("int").alias("parts"))
     wanted = candidates.join(parts, "root").select(
         "set_id", "copies", "root", "parts", "source.text_key", F.col("source.doc_id").alias("source_id"))
+    if candidates.count() <= BROADCAST_ROWS:  # else a shuffled join, which moves all texts once
+        wanted = F.broadcast(wanted)
     blocks = (rows.join(wanted, (rows.text_key == wanted.text_key) & rows.doc_id.eqNullSafe(wanted.source_id))
               .select("set_id", "copies", "root", "parts", "text")
               .mapInArrow(_read_sets(size), "set_id long, copies long, root long, parts int, ngrams binary")
