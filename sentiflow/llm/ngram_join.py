@@ -2,10 +2,13 @@
 
 The n-grams of the whole corpus are ordered by their hash, and that order is
 cut into fragments.  Two documents with a Jaccard similarity of t differ in at
-most ``(1 - t) / (1 + t)`` of their n-grams taken together.  With one fragment
-more than that, at least one fragment holds exactly the same n-grams in both,
-so documents that share no whole fragment are never compared.  For the others
-the overlap is counted fragment by fragment and summed per pair.
+most ``D = (1 - t) / (1 + t)`` times the size of both sets, so they differ in at
+most D fragments.  Each document shows the content of its first D + 1 fragments
+in an order that puts telling fragments first; similar documents then have one
+in common, and others are not compared.  Two further steps use the fragments:
+
+- the numbers of n-grams per fragment bound the overlap of a pair from above;
+- the overlap itself is counted fragment by fragment and summed per pair.
 
 Links and groups are exact up to equal 64-bit hashes of different n-grams or
 n-gram sets.
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +33,12 @@ from sentiflow.llm.storage import Workspace, read
 CLASS_GROWTH = 1.5
 #: Fragment keys compared in one task.
 KEYS_PER_BUCKET = 2_000_000
+#: Sets showing the same fragment up to which all their pairs are listed; larger groups stay together unlisted.
+LISTED_GROUP = 64
+#: Documents read to find frequent n-grams, and how many of them must hold one.
+SAMPLED_DOCUMENTS, FREQUENT_IN = 10_000, 3
+#: The leading bits of an n-gram's hash that say whether it counts as frequent.
+FREQUENT_BITS = 22
 #: Sets and n-grams whose overlaps are counted in one task; larger clusters are cut into blocks.
 SETS_PER_BLOCK = 1024
 NGRAMS_PER_BLOCK = 2_000_000
@@ -70,42 +80,85 @@ def _class_start(k: int) -> int:
     return math.ceil(CLASS_GROWTH ** k)
 
 
-def fragment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """One key per non-empty fragment of a set; similar sets have a key in common.
+def fragment_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Keys for the contents of a set's first fragments; similar sets have a key in common.
 
     A set is cut with the fragments of its own size class, and also with those
-    of the next class if a similar set can be that large.
+    of the next class if a similar set can be that large.  ``frequent`` tells
+    by the leading bits of an n-gram whether many documents hold it.  It only
+    affects how many dissimilar sets meet: fragments with several n-grams come
+    first, those with only one or only frequent n-grams later, empty ones last.
     """
-    if not len(grams):
-        return grams
     own = max(0, int(math.log(len(grams), CLASS_GROWTH)) - 1)
     while _class_start(own + 1) <= len(grams):
         own += 1
     reaches = len(grams) * 100 >= percent * _class_start(own + 1)
-    mixed, keys = wd.mix(grams), []
+    mixed, common, keys = wd.mix(grams), frequent[grams >> _U(64 - FREQUENT_BITS)], []
     for size_class in (own, own + 1)[:1 + reaches]:
         largest = _class_start(size_class + 1) - 1
-        fragments = 2 * largest * (100 - percent) // (100 + percent) + 1
-        fragment = ((grams >> _U(32)) * _U(fragments)) >> _U(32)
+        shown = 2 * largest * (100 - percent) // (100 + percent) + 1
+        fragments = shown + shown // 4 + (2 if shown > 1 else 0)
+        fragment = (((grams >> _U(32)) * _U(fragments)) >> _U(32)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], fragment[1:] != fragment[:-1]]))
-        tags = fragment[first] + _U(size_class << 40)
-        keys.append(wd.mix(np.add.reduceat(mixed, first) + wd.mix(tags + _U(1))))
+        rank, content = np.full(fragments, 3), np.zeros(fragments, _U)
+        held = fragment[first]
+        rank[held] = np.where(np.logical_and.reduceat(common, first), 2, np.diff(first, append=len(grams)) == 1)
+        content[held] = np.add.reduceat(mixed, first)
+        chosen = np.argsort(rank, kind="stable")[:shown]
+        keys.append(wd.mix(content[chosen] + wd.mix((chosen + (size_class << 40) + 1).astype(_U))))
     return np.concatenate(keys)
 
 
-def _sketch(size: int, percent: int):
+def spread(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams lie in each of 2^k equal fragments, about eight in each."""
+    bits = max(0, (len(grams) // 8).bit_length() - 1)
+    return np.minimum(np.bincount((grams >> _U(32) >> _U(32 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """At least so many n-grams are in only one of two sets with these spreads."""
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    return int(np.abs(a.reshape(len(b), -1).sum(1, dtype=np.int64) - b).sum())
+
+
+def _frequent(size: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = {g.tobytes(): g for batch in wd.slices(table.to_batches(), "text") for g in ngram_sets(batch["text"], size)}
+        grams, count = np.unique(np.concatenate([np.zeros(0, _U), *sets.values()]), return_counts=True)
+        flags = np.zeros(1 << FREQUENT_BITS, bool)
+        flags[grams[count >= FREQUENT_IN] >> _U(64 - FREQUENT_BITS)] = True
+        return pa.table({"flags": [np.packbits(flags).tobytes()]})
+    return run
+
+
+def frequent_ngrams(rows: DataFrame, size: int) -> np.ndarray:
+    """Flags of fixed size for n-grams that many documents hold, judged by a bounded sample.
+
+    The sample decides only in which order fragments are shown, never what links.
+    """
+    step = 1 + rows.count() // SAMPLED_DOCUMENTS
+    sample = rows.where(F.expr(f"pmod(xxhash64(coalesce(doc_id, text_key)), {step}) = 0")).select("text", F.lit(True).alias("all"))
+    found = sample.groupBy("all").applyInArrow(_frequent(size), "flags binary").first()
+    flags = np.frombuffer(found.flags, np.uint8) if found else np.zeros(1 << FREQUENT_BITS - 3, np.uint8)
+    return np.unpackbits(flags).astype(bool)
+
+
+def _sketch(size: int, percent: int, frequent: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wd.slices(batches, "text"):
-            counts, ids, keys, seen = [], [], [], set()
+            counts, ids, keys, spreads, seen = [], [], [], [], set()
             for grams in ngram_sets(batch["text"], size):
                 set_id = int(wd.mix(wd.mix(grams + _U(7)).sum(keepdims=True) + _U(len(grams))).view(np.int64)[0])
+                new = len(grams) > 0 and set_id not in seen
                 counts.append(len(grams))
                 ids.append(set_id)
-                keys.append(None if set_id in seen or not len(grams) else fragment_keys(grams, percent).tobytes())
+                keys.append(fragment_keys(grams, percent, frequent.value).tobytes() if new else None)
+                spreads.append(spread(grams).tobytes() if new else None)
                 seen.add(set_id)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.binary())], ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
+                 pa.array(keys, pa.binary()), pa.array(spreads, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "set_id", "keys", "spread"])
     return run
 
 
@@ -117,22 +170,12 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return a[new], b[new]
 
 
-def _stars(keys: np.ndarray, owners: np.ndarray):
-    """Distinct keys in order, the smallest owner of each, and pairs that tie the other owners to it."""
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    least = np.minimum.reduceat(owners, first)
-    centre = np.repeat(least, np.diff(np.append(first, len(keys))))
-    tied = owners != centre
-    return keys[first], least, _distinct_pairs(owners[tied], centre[tied])
-
-
-_KEYED = "bucket int, keys binary, places binary, owners binary"
-
-
 def _deal(buckets: int):
-    """Send each distinct key of a run of rows to its bucket once; pairs already found travel separately."""
+    """Send every key with its owner to the key's bucket.
+
+    Of more than ``LISTED_GROUP`` owners of a key in one run of rows, only the
+    first goes on, marked in the last bit of its place; ties hold the others to it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wd.slices(batches, "keys", KEYS_PER_BUCKET * 8):
             held = batch.filter(batch["keys"].is_valid())
@@ -140,34 +183,80 @@ def _deal(buckets: int):
                 continue
             lengths = np.array([len(k.as_buffer()) // 8 for k in held["keys"]])
             keys = np.frombuffer(b"".join(k.as_buffer() for k in held["keys"]), _U)
-            owners = np.repeat(held["set_id"].to_numpy(zero_copy_only=False), lengths)
-            keys, least, (a, b) = _stars(keys, owners)
+            place = np.repeat(np.arange(len(held), dtype=np.uint32), lengths)
+            owners, sizes = held["set_id"].to_numpy(), held["n_shingles"].to_numpy()
+            order = np.argsort(keys, kind="stable")
+            keys, place = keys[order], place[order]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            group = np.diff(first, append=len(keys))
+            crowded = np.repeat(group > LISTED_GROUP, group)
+            centre = np.repeat(place[first], group)
+            tied = crowded & (place != centre)
+            a, b = _distinct_pairs(owners[place[tied]], owners[centre[tied]])
+            keys, place, crowded = keys[~tied], place[~tied], crowded[~tied].astype(np.uint32)
             bucket = ((keys >> _U(32)) * _U(buckets)) >> _U(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=_U))
-            rows = []
+            rows = [(-1 - int(a[0]) % buckets, a.tobytes(), None, b.tobytes(), None)] if len(a) else []
             for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if j > i:
-                    own, place = np.unique(least[i:j], return_inverse=True)
-                    rows.append((k, keys[i:j].tobytes(), place.astype(np.uint32).tobytes(), own.tobytes()))
-            if len(a):
-                rows.append((-1 - int(a[0]) % buckets, a.tobytes(), None, b.tobytes()))
+                    own, new = np.unique(place[i:j], return_inverse=True)
+                    places = new.astype(np.uint32) * np.uint32(2) + crowded[i:j]
+                    rows.append((k, keys[i:j].tobytes(), places.tobytes(), owners[own].tobytes(),
+                                 sizes[own].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 3), strict=True)],
-                ["bucket", "keys", "places", "owners"])
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
+                ["bucket", "keys", "places", "owners", "sizes"])
     return run
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Pairs of sets that share a fragment key, as ties to the smallest owner."""
-    paired = table["bucket"][0].as_py() < 0
-    left = np.frombuffer(b"".join(k.as_buffer() for k in table["keys"]), np.int64 if paired else _U)
-    owners = [np.frombuffer(k.as_buffer(), np.int64) for k in table["owners"]]
-    if paired:
-        a, b = _distinct_pairs(left, np.concatenate(owners))
-    else:
-        places = (np.frombuffer(k.as_buffer(), np.uint32) for k in table["places"])
-        _, _, (a, b) = _stars(left, np.concatenate([o[p] for o, p in zip(owners, places, strict=True)]))
-    return pa.table({"a": a, "b": b})
+_KEYED = "bucket int, keys binary, places binary, owners binary, sizes binary"
+
+
+def _meet(percent: int):
+    """Pairs of sets that show the same fragment; ``sure`` ones tie a large group together."""
+    def run(table: pa.Table) -> pa.Table:
+        owners = [np.frombuffer(k.as_buffer(), np.int64) for k in table["owners"]]
+        if table["bucket"][0].as_py() < 0:
+            a, b = _distinct_pairs(np.frombuffer(b"".join(k.as_buffer() for k in table["keys"]), np.int64), np.concatenate(owners))
+            return pa.table({"a": a, "b": b, "sure": np.ones(len(a), bool)})
+        keys = np.frombuffer(b"".join(k.as_buffer() for k in table["keys"]), _U)
+        before = np.cumsum([0, *map(len, owners)])
+        places = [np.frombuffer(p.as_buffer(), np.uint32) for p in table["places"]]
+        marked = np.concatenate(places) % 2 == 1
+        place = np.concatenate([p // 2 + n for p, n in zip(places, before[:-1], strict=True)])
+        owners = np.concatenate(owners)
+        sizes = np.frombuffer(b"".join(k.as_buffer() for k in table["sizes"]), np.uint32).astype(np.int64)
+        order = np.argsort(keys, kind="stable")
+        keys, place = keys[order], place[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        group = np.diff(first, append=len(keys))
+        crowded = np.repeat((group > LISTED_GROUP) | np.logical_or.reduceat(marked[order], first), group)
+        tied = _distinct_pairs(owners[place[crowded]], owners[np.repeat(place[first], group)[crowded]])
+        left, right = [tied[0][:0]], [tied[0][:0]]
+        for gap in range(1, LISTED_GROUP):
+            start = np.flatnonzero((keys[gap:] == keys[:-gap]) & ~crowded[gap:]) if gap < len(keys) else []
+            if not len(start):
+                break
+            i, j = place[start], place[start + gap]
+            near = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])
+            i, j = owners[i[near]], owners[j[near]]
+            left.append(np.minimum(i, j))
+            right.append(np.maximum(i, j))
+        a, b = _distinct_pairs(np.concatenate(left), np.concatenate(right))
+        return pa.table({"a": np.concatenate([a, tied[0]]), "b": np.concatenate([b, tied[1]]),
+                         "sure": np.repeat([False, True], [len(a), len(tied[0])])})
+    return run
+
+
+def _can_link(percent: int):
+    """Drop pairs whose spreads already show that they differ in too many n-grams."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch["size_a"].to_pylist(), batch["size_b"].to_pylist(),
+                       *([np.frombuffer(s.as_buffer(), np.uint8) for s in batch[c]] for c in ("spread_a", "spread_b")), strict=True)
+            kept = [(100 + percent) * least_difference(a, b) <= (100 - percent) * (m + n) for m, n, a, b in both]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    return run
 
 
 def _read_sets(size: int):
@@ -245,15 +334,24 @@ def ngram_links(docs: DataFrame, work: Workspace, size: int = 5, percent: int =
     are compared once.  A row without ``doc_id`` takes part and never names a group.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(rows, size))
     sketches = work.store(rows.mapInArrow(
-        _sketch(size, percent), "doc_id long, text_key long, n_shingles long, set_id long, keys binary"), "sketches")
+        _sketch(size, percent, frequent),
+        "doc_id long, text_key long, n_shingles long, set_id long, keys binary, spread binary"), "sketches")
     filled = sketches.where("n_shingles > 0")
 
     total = filled.agg(F.sum(F.octet_length("keys")).alias("n")).first().n or 0
     buckets = 1 + total // 8 // KEYS_PER_BUCKET
-    pairs = (filled.select("set_id", "keys").mapInArrow(_deal(buckets), _KEYED)
-             .groupBy("bucket").applyInArrow(_meet, "a long, b long"))
-    roots = connected_components(pairs, work)
+    pairs = work.store(filled.select("set_id", "n_shingles", "keys").mapInArrow(_deal(buckets), _KEYED)
+                       .groupBy("bucket").applyInArrow(_meet(percent), "a long, b long, sure boolean"), "pairs")
+    spreads = filled.where("spread is not null").groupBy("set_id").agg(
+        F.first("spread").alias("spread"), F.first("n_shingles").alias("size"))
+    likely = pairs.where("not sure").select("a", "b").distinct()
+    for end in ("a", "b"):
+        likely = likely.join(spreads.select(*(F.col(c).alias(n) for c, n in (
+            ("set_id", end), ("spread", f"spread_{end}"), ("size", f"size_{end}")))), end)
+    likely = likely.mapInArrow(_can_link(percent), "a long, b long")
+    roots = connected_components(likely.union(pairs.where("sure").select("a", "b")), work)
     clusters = work.store(roots.union(roots.select("root", "root").distinct()), "clusters")
 
     sets = filled.groupBy("set_id").agg(
