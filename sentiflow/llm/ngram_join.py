@@ -34,7 +34,7 @@ CLASS_GROWTH = 1.5
 #: Fragment keys compared in one task.
 KEYS_PER_BUCKET = 2_000_000
 #: Sets showing the same fragment up to which all their pairs are listed; larger groups stay together unlisted.
-LISTED_GROUP = 64
+LISTED_GROUP = 20
 #: Documents read to find frequent n-grams, and how many of them must hold one.
 SAMPLED_DOCUMENTS, FREQUENT_IN = 10_000, 3
 #: The leading bits of an n-gram's hash that say whether it counts as frequent.
