@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
 from sentiflow.llm.components import connected_components
-from sentiflow.llm.storage import Workspace, read
+from sentiflow.llm.storage import Workspace, read, without
 
 #: Sizes of sets are put in classes that grow by this factor; each class has its own fragments.
 CLASS_GROWTH = 1.5
@@ -401,4 +401,4 @@ def keep_one_per_group(docs: DataFrame, work: Workspace, size: int = 5, percent:
     """
     groups = ngram_links(docs, work, size, percent)
     dropped = work.store(groups.where("component_id < doc_id").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without(docs, dropped)

@@ -51,8 +51,10 @@ def pack(tokens: np.ndarray, loss: np.ndarray, limits: Limits) -> tuple[np.ndarr
     need = np.column_stack([demand[:, 0], np.ones(len(demand), int), demand[:, 1]])
     share = need / capacity
     sequence, offset = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
-    current, room = 0, capacity.copy()
-    for _ in range(len(tokens)):
+    full = np.flatnonzero(tokens == limits.tokens)  # each fills a sequence, whatever the order
+    sequence[full], left[demand[:, 0] == limits.tokens] = np.arange(len(full)), 0
+    current, room = len(full), capacity.copy()
+    for _ in range(len(tokens) - len(full)):
         fits = (need <= room).all(1) & (left > 0)
         if not fits.any():
             current, room = current + 1, capacity.copy()
@@ -78,7 +80,7 @@ def _pack(shared: Broadcast, end: int, limits: Limits):
         tokenizer = tk.load(shared.value)
         for batch in wd.slices(batches, "text"):
             for doc_id, text, masked in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "no_loss")), strict=True):
-                ids = np.array([*tokenizer.encode(text or ""), end], "<u4")
+                ids = np.append(tokenizer.encode(text or ""), end).astype("<u4")
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     yield doc_id, start, len(part), len(ids), 0 if masked else len(part), part.tobytes()

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.storage import Workspace, read
+from sentiflow.llm.storage import Workspace, read, without
 
 _SPACE = " \t\n\x0b\f\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -155,6 +155,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, work: Workspace, stratum
                     failed.alias("base_failed"), (~failed & ~F.greatest(*above)).alias("kept")))
 
 
+def keep_passing(docs: DataFrame, labels: DataFrame, work: Workspace, stratum: str = "lang", risk: Risk | None = None) -> DataFrame:
+    """The rows of ``docs``, with all columns, that pass the quality rules; rows without ``doc_id`` stay."""
+    rejected = judge_documents(docs, labels, work, stratum, risk).where("not kept and doc_id is not null")
+    return without(docs, work.store(rejected.select("doc_id").distinct(), "rejected"))
+
+
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of the quality rules on every document, with one set of cutoffs per language."""
     docs, labels = (read(spark, tables_dir, t) for t in ("documents", "labels"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentiflow.session import new_run_dir
 from sentiflow.sources.tables import table_path
@@ -31,3 +32,13 @@ class Workspace:
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+#: Rows of one id each up to which a list of ids is sent to every executor.
+BROADCAST_IDS = 2_000_000
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't in the stored table ``ids``; rows without one stay."""
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")

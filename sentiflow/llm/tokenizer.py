@@ -6,6 +6,7 @@ import functools
 import json
 import re
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark.broadcast import Broadcast
@@ -46,8 +47,8 @@ class Tokenizer:
         self._find = regex.compile(PRE_TOKENS).findall
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
 
-    def encode(self, text: str) -> list[int]:
-        return self._bpe.encode(text, allowed_special="all")
+    def encode(self, text: str) -> np.ndarray:
+        return self._bpe.encode_to_numpy(text, allowed_special="all")
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pieces of ``text`` that are encoded independently of each other."""
