@@ -32,7 +32,7 @@ from sentiflow.llm.storage import Workspace, read, without
 #: Sizes of sets are put in classes that grow by this factor; each class has its own fragments.
 CLASS_GROWTH = 1.5
 #: Fragment keys compared in one task.
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 1_000_000
 #: Sets showing the same fragment up to which all their pairs are listed; larger groups stay together unlisted.
 LISTED_GROUP = 20
 #: Documents read to find frequent n-grams, and how many of them must hold one.
