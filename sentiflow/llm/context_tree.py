@@ -56,7 +56,7 @@ def _choices(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones seen at each of the 255 binary choices, from counts of the 256 bytes."""
     zeros, ones = (np.zeros((len(bytes_seen), 256)) for _ in range(2))
     for level in range(8):
-        halves = bytes_seen.reshape(len(bytes_seen), 1 << level, 2, -1).sum(-1)
+        halves = bytes_seen.reshape(len(bytes_seen), 1 << level, 2, 128 >> level).sum(-1)
         zeros[:, 1 << level:2 << level], ones[:, 1 << level:2 << level] = halves[..., 0], halves[..., 1]
     return zeros, ones
 

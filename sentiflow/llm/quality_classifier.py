@@ -30,7 +30,7 @@ class Settings:
     """How the classifier is trained."""
 
     #: Labelled documents it learns from at most; more are not needed for two classes.
-    sample: int = 4000
+    sample: int = 2000
     #: Vectors of the embedding table; n-grams with equal hashes share one.
     buckets: int = 1 << 15
     width: int = 8

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Texts handled at once inside a task; a longer single text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
