@@ -16,7 +16,7 @@ AUC_SCHEMA = T.StructType([
 
 def roc_auc(df: DataFrame, score_col: str = "score", label_col: str = "label",
             num_bins: int = 0) -> DataFrame:
-    """One row ``positives, negatives, auc``.
+    """One row ``positives, negatives, auc``; rows with other labels than 0 and 1 are left out.
 
     ``num_bins=0`` gives the exact area, with tied scores counted half (the
     trapezoid rule over every distinct score).  A positive ``num_bins``
@@ -27,7 +27,7 @@ def roc_auc(df: DataFrame, score_col: str = "score", label_col: str = "label",
     computed by distributed jobs; only the three numbers reach the driver.
     """
     rows = df.select(F.col(score_col).cast("double").alias("score"),
-                     F.col(label_col).cast("double").alias("label"))
+                     F.col(label_col).cast("double").alias("label")).where("label in (0, 1)")
     counts = rows.agg(F.count(F.when(F.col("label") == 1, 1)).alias("positives"),
                       F.count(F.when(F.col("label") == 0, 1)).alias("negatives")).first()
     auc = None

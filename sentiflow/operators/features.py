@@ -30,11 +30,11 @@ def tokenize(df: DataFrame, text_col: str = "text", output_col: str = "tokens")
 def hashed_term_frequency(df: DataFrame, text_col: str = "text", num_features: int = 100) -> DataFrame:
     """Tokenise, hash and return the sparse counts as ``indices`` and ``values`` arrays."""
     hashed = hashing_tf(num_features, "tokens", "features").transform(tokenize(df, text_col))
-    dense = vector_to_array("features")
-    nonzero = F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: dense[i] != 0)
-    return (hashed.withColumn("indices", nonzero)
-                  .withColumn("values", F.transform("indices", lambda i: dense[i]))
-                  .drop("features", "tokens"))
+    numbered = F.transform(vector_to_array("features"), lambda v, i: F.struct(i.alias("index"), v.alias("value")))
+    return (hashed.withColumn("nonzero", F.filter(numbered, lambda x: x["value"] != 0))
+                  .withColumn("indices", F.col("nonzero.index"))
+                  .withColumn("values", F.col("nonzero.value"))
+                  .drop("features", "tokens", "nonzero"))
 
 
 def fit_label_indexer(df: DataFrame, label_col: str = "label",

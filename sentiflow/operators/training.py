@@ -58,7 +58,7 @@ class TrainingSettings:
     w2v_vector_size: int = 3
     w2v_min_count: int = 0
     w2v_window: int = 5
-    w2v_partitions: int | None = None
+    w2v_partitions: int = 8
     lr_grid: dict = field(default_factory=lambda: {"num_features": LR_NUM_FEATURES,
                                                    "reg_param": LR_REG_PARAMS})
     rf_grid: dict = field(default_factory=lambda: {"num_features": RF_NUM_FEATURES,
@@ -66,11 +66,9 @@ class TrainingSettings:
                                                    "max_depth": RF_MAX_DEPTHS})
 
     def for_session(self, spark: SparkSession) -> "TrainingSettings":
-        """Fill the unset sizes from the session: one Word2Vec partition and
-        up to one concurrent grid fit per core (at least two fits)."""
+        """Run up to one grid fit per core at once (at least two), unless set; this changes no result."""
         cores = spark.sparkContext.defaultParallelism
-        return replace(self, w2v_partitions=self.w2v_partitions or cores,
-                       parallelism=self.parallelism or max(2, cores))
+        return replace(self, parallelism=self.parallelism or max(2, cores))
 
 
 def to_label_prediction() -> SQLTransformer:
@@ -90,8 +88,8 @@ def svm_tf_estimator(s: TrainingSettings) -> Pipeline:
 def word2vec(s: TrainingSettings) -> Word2Vec:
     """3-wide word vectors of the cleaned words; every word is kept by default.
 
-    Training is spread over ``w2v_partitions`` tasks (by default one per core
-    of the session) instead of one, so the corpus never passes through a
+    Training is spread over a fixed number of tasks, ``w2v_partitions``, as
+    the vectors depend on it, so the corpus never passes through a
     single task.  The vocabulary itself (one entry per distinct word) is
     gathered on the driver by Spark's implementation; raise
     ``w2v_min_count`` to bound it on very large corpora.
@@ -182,13 +180,14 @@ def grid_table(spark: SparkSession, cv_model: CrossValidatorModel) -> DataFrame:
     """One row per grid point of a fitted search: its settings and mean metric.
 
     ``params`` maps each tuned parameter's name to its value as text;
-    ``chosen`` marks the first point with the highest mean, the one the search
+    ``chosen`` marks the first point with the best mean, the one the search
     refits.  The table has one row per grid point, so it is built on the
     driver from the model's own summary.
     """
     metrics = [float(m) for m in cv_model.avgMetrics]
     stds = list(getattr(cv_model, "stdMetrics", None) or [None] * len(metrics))
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    sign = 1 if cv_model.getEvaluator().isLargerBetter() else -1
+    best = max(range(len(metrics)), key=lambda i: (sign * metrics[i], -i))
     rows = []
     for i, point in enumerate(cv_model.getEstimatorParamMaps()):
         params = {p.name: str(v) for p, v in point.items()}
@@ -209,7 +208,9 @@ def fit_models(training: DataFrame, s: TrainingSettings | None = None) -> Traine
     """Fit the four classifiers on a training frame (``id, label, text, words``)."""
     spark = training.sparkSession
     s = (s or TrainingSettings()).for_session(spark)
-    frame = with_folds(training, s).persist()
+    # Dozens of fits read the frame, so it is dealt out evenly first, whatever its files look like.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame = with_folds(training, s).select("id", "label", "text", "words", "fold").repartition(tasks, "id").persist()
     try:
         indexer = fx.fit_label_indexer(frame, "label", "label_index")
         estimators = {"svm_tf": svm_tf_estimator(s), "svm_w2v": svm_w2v_estimator(s),

@@ -104,10 +104,12 @@ def unseen_words_by_batch(words: DataFrame, vocabulary: DataFrame, seconds: int
     per (batch, word), partial per task, so a word that is a third of the
     stream reaches the join as one row per batch.  The vocabulary is joined
     as a distinct set and Spark chooses the strategy from its measured size.
-    Batches whose lines hold no cleaned word give no row.
+    Batches whose lines hold no cleaned word give no row.  The outer explode
+    keeps Spark from testing the array's size in the scan, which would clean
+    every line several times.
     """
     per_word = (words.select(arrival_batch("received_at", seconds).alias("batch_start"),
-                             F.explode("words").alias("word"))
+                             F.explode_outer("words").alias("word")).where("word is not null")
                      .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")))
     known = vocabulary.select("word").distinct().withColumn("known", F.lit(True))
     unseen = F.col("known").isNull()

@@ -19,8 +19,6 @@ from sentiflow.plans import sql_text as sq
 from sentiflow.session import new_run_dir
 from sentiflow.sources import tables as tb
 
-STOP_LIST_LIMIT = 100_000
-
 
 def _text_query(spark: SparkSession, tables_dir: str, expression) -> DataFrame:
     corpus = tb.read_train_corpus(spark, tables_dir)
@@ -116,30 +114,13 @@ def load_stop_words(spark: SparkSession, tables_dir: str, lang: str = "english")
 LOAD_STOP_WORDS_SQL = "SELECT DISTINCT lang, word FROM stop_words WHERE lang = 'english'"
 
 
-def collect_stop_list(stop_words: DataFrame, limit: int = STOP_LIST_LIMIT) -> list[str] | None:
-    """The entries as a list to inline into the plan, or None if over ``limit``."""
-    entries = [r["word"] for r in stop_words.select("word").distinct().limit(limit + 1).collect()]
-    return None if len(entries) > limit else sorted(entries)
-
-
-def remove_stopwords_by_join(df: DataFrame, text_col: str, stop_words: DataFrame,
-                             output_col: str = "result") -> DataFrame:
-    """Stop-word removal for a list too large to inline: an anti-join on the pieces.
+def collect_stop_list(stop_words: DataFrame) -> list[str]:
+    """The entries as a list to inline into the plan.
 
-    Each row's pieces are tagged with the row and their position, stop
-    entries are removed by a shuffle join, and the pieces that remain are put
-    back together per row in their original order.  Row ids come from a
-    deterministic scan, so both uses of ``rows`` number rows alike.
+    A stop list is written by hand and does not grow with the data, so it is
+    safe to collect.
     """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
-    pieces = rows.select("_rid", F.posexplode(tx.split_words(text_col)).alias("_pos", "_word"))
-    kept = pieces.join(stop_words.select(F.col("word").alias("_word")).distinct(), "_word", "left_anti")
-    joined = (kept.groupBy("_rid")
-                  .agg(F.array_sort(F.collect_list(F.struct("_pos", "_word"))).alias("_kept")))
-    rebuilt = F.when(F.col(text_col).isNotNull(),
-                     F.array_join(F.coalesce(F.transform("_kept", lambda p: p["_word"]),
-                                             F.array().cast("array<string>")), " "))
-    return rows.join(joined, "_rid", "left").withColumn(output_col, rebuilt).drop("_rid", "_kept")
+    return sorted(r["word"] for r in stop_words.select("word").distinct().collect())
 
 
 def remove_stopwords(spark: SparkSession, tables_dir: str, lang: str = "english") -> DataFrame:
@@ -147,10 +128,7 @@ def remove_stopwords(spark: SparkSession, tables_dir: str, lang: str = "english"
     corpus = tb.read_train_corpus(spark, tables_dir)
     stop_words = load_stop_words(spark, tables_dir, lang)
     cleaned = corpus.select("item_id", tx.clean_text("sentiment_text").alias("cleaned"))
-    stops = collect_stop_list(stop_words)
-    if stops is None:
-        return remove_stopwords_by_join(cleaned, "cleaned", stop_words).select("item_id", "result")
-    return cleaned.select("item_id", tx.remove_stopwords("cleaned", stops).alias("result"))
+    return cleaned.select("item_id", tx.remove_stopwords("cleaned", collect_stop_list(stop_words)).alias("result"))
 
 
 REMOVE_STOPWORDS_SQL = f"""

@@ -105,7 +105,7 @@ def unseen_word_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tb.read_stream_lines(spark, tables_dir)
     frame = fr.prepare_serving_frame(lines, keep=("received_at",))
     training = fr.prepare_training_frame(corpus.training_rows(spark, tables_dir))
-    vocabulary = training.select(F.explode("words").alias("word"))
+    vocabulary = training.select(F.explode_outer("words").alias("word")).where("word is not null")
     return wd.unseen_words_by_batch(frame, vocabulary, 10)
 
 

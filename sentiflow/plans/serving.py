@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import frames as fr
 from sentiflow.operators import models as md
+from sentiflow.operators.logs import read_predictions
 from sentiflow.plans.training import training_run
 from sentiflow.session import new_run_dir
 from sentiflow.sources import tables as tb
@@ -146,7 +147,7 @@ def word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_scored_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The prediction log written by the scoring stream; ``model`` comes from its partitions."""
-    return spark.read.parquet(log_dir).select("model", "scored_at", "text", "prediction")
+    return read_predictions(spark, log_dir).select("model", "scored_at", "text", "prediction")
 
 
 def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,8 @@ def test_cells_add_up_to_the_report(spark):
     report = ev.evaluation_report(preds, gold, ["model"]).where("model = 'm'").first()
     for cell in ("tp", "tn", "fp", "fn"):
         assert ev.filter_by_outcome(pairs, cell).count() == report[cell]
+
+
+def test_auc_leaves_other_labels_out(spark):
+    df = spark.createDataFrame([(3.0, 1), (1.0, 0), (0.5, 4)], "score double, label int")
+    assert tuple(auc.roc_auc(df, "score", "label").first()) == (1, 1, 1.0)

@@ -143,3 +143,8 @@ def test_hashed_counts_add_up_to_the_tokens(spark):
         assert list(row.indices) == sorted(expected)
         assert list(row["values"]) == [expected[i] for i in sorted(expected)]
         assert sum(row["values"]) == len(r.tokens)
+
+
+def test_hash_bucket_of_a_word(spark):
+    row = fx.hashed_term_frequency(spark.createDataFrame([("the The",)], "text string"), "text", 100).first()
+    assert (row.indices, row["values"]) == ([17], [2.0])
