@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiflow.functions import text as tx
 
@@ -26,26 +27,24 @@ def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def with_global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
-                     num_partitions: int | None = None) -> DataFrame:
+def with_global_rank(df: DataFrame, order_cols: list[str | Column], staging_dir: str,
+                     rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in a total order without moving them into one task.
 
-    Rows are range-partitioned and sorted, tagged with their partition and
-    position, and checkpointed (from a cached copy, so the input is computed
-    once) so that both uses below see the same layout even if an executor is
-    lost.  The per-partition row counts (one row per
-    partition) give each partition's offset.  ``order_cols`` must be a total
-    order for the numbering to be repeatable.
+    Rows are range-partitioned, sorted, tagged with their partition and
+    position, and written to ``staging_dir``, which is replaced.  Both uses
+    below read that one layout, also if an executor is lost.  The row counts
+    per partition (one row each) give each partition's offset.
+    ``order_cols`` must be a total order for the numbering to be repeatable.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    layout = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_row", F.monotonically_increasing_id())
-                .persist())
-    try:
-        tagged = layout.checkpoint(eager=True)
-    finally:
-        layout.unpersist()
+    ranged = (df.repartitionByRange(num_partitions, *order_cols) if num_partitions
+              else df.repartitionByRange(*order_cols))
+    (ranged.sortWithinPartitions(*order_cols)
+           .withColumn("_part", F.spark_partition_id())
+           .withColumn("_row", F.monotonically_increasing_id())
+           .write.mode("overwrite").parquet(staging_dir))
+    schema = T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType()), T.StructField("_row", T.LongType())])
+    tagged = df.sparkSession.read.schema(schema).parquet(staging_dir)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     offsets = sizes.select(
         "_part", "_first",
@@ -55,13 +54,13 @@ def with_global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank
     return ranked.withColumn(rank_col, rank.cast("long")).drop("_part", "_row", "_first", "_before")
 
 
-def word_count_snapshot(counts: DataFrame) -> DataFrame:
+def word_count_snapshot(counts: DataFrame, staging_dir: str) -> DataFrame:
     """``word, count, rank, entry`` in ascending count, then word by code point.
 
     ``entry`` is the snapshot line ``(word,count)``.  Strings compare by
     their UTF-8 bytes, which orders them by code point.
     """
-    ranked = with_global_rank(counts.select("word", "count"), ["count", "word"])
+    ranked = with_global_rank(counts.select("word", "count"), ["count", "word"], staging_dir)
     entry = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")"))
     return ranked.select("word", "count", "rank", entry.alias("entry"))
 

@@ -1,6 +1,6 @@
 """The Serve program, its parts, and checks of the saved models.
 
-Models are loaded from the session's saved copies, each with the reader its
+Models are loaded from the corpus's saved copies, each with the reader its
 class in the model metadata calls for; a tuned model serves its best model.
 """
 
@@ -20,19 +20,10 @@ from sentiflow.streaming import scoring as sc
 from sentiflow.streaming import source as src
 from sentiflow.streaming import wordcount as wc
 
-_LOADED: dict[str, dict] = {}
-
 
 def served_models(spark: SparkSession, tables_dir: str) -> dict:
     """The saved models, loaded by the class the model metadata records for each name."""
-    run = training_run(spark, tables_dir)
-    if run.models_root not in _LOADED:
-        classes = md.catalog_classes(tb.read_model_meta(spark, tables_dir))
-        missing = set(run.models) - set(classes)
-        if missing:
-            raise ValueError(f"no metadata for models {sorted(missing)}")
-        _LOADED[run.models_root] = md.load_models(run.models_root, {n: classes[n] for n in run.models})
-    return _LOADED[run.models_root]
+    return training_run(spark, tables_dir).models
 
 
 def score_with_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +50,7 @@ def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save every fitted model again (overwriting), reload it by class and compare predictions.
+    """Save every model again (overwriting), reload it by class and compare predictions.
 
     One row per model: rows scored, rows whose prediction differs between the
     fitted and the reloaded copy, and the class read back from the saved

@@ -1,15 +1,17 @@
 """The Train program and the queries that inspect what it fitted.
 
-Training is the expensive step, so one fitted set of models per session and
-corpus is kept in memory and reused by every query that needs it; the saved
-copies live in a fresh folder of that session's run under the work root.
+Training is the expensive step, so its models are saved in one lasting folder
+per corpus, with a record of the rows they were fitted to.  Every query that
+needs fitted models loads them from there, also in a later process, and
+trains only when the record is missing or the corpus has changed.
 """
 
 from __future__ import annotations
 
-import logging
+import hashlib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,63 +24,121 @@ from sentiflow.operators import features as fx
 from sentiflow.operators import frames as fr
 from sentiflow.operators import models as md
 from sentiflow.operators import training as tr
-from sentiflow.session import new_run_dir
+from sentiflow.session import new_run_dir, work_root
 from sentiflow.sources import tables as tb
 
-log = logging.getLogger(__name__)
+RECORD_SCHEMA = "corpus string, out_dir string"
 
 
 @dataclass
 class TrainingRun:
-    """What one run of the Train program produced."""
+    """Saved models and what else a run of the Train program wrote."""
 
     out_dir: str
     models_root: str
-    trained: tr.TrainedModels
+    models: dict
     training: DataFrame
 
-    @property
-    def models(self) -> dict:
-        return self.trained.models
+    def grid(self, name: str) -> DataFrame:
+        """The grid points of a tuned model with their mean metrics."""
+        return self.training.sparkSession.read.parquet(f"{self.out_dir}/grids/{name}")
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+# Loaded models by (application, models folder, run), so that a process loads each set once.
+_LOADED: dict[tuple[str, str, str], dict] = {}
 
 
-def training_frame(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Validate the corpus, quarantine rejected rows with a reason, write and return the training frame."""
-    corpus = tb.as_corpus(tb.read_train_corpus(spark, tables_dir))
+def models_folder(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder of the models fitted to the corpus of a tables folder."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/sentiflow/models/{name}"
+
+
+def corpus_fingerprint(corpus: DataFrame, settings: tr.TrainingSettings | None = None) -> str:
+    """Changes with any row of the corpus and with the settings, but not with the order of rows."""
+    row_hash = F.xxhash64("id", "label", "text").cast("decimal(38,0)")
+    rows, total = corpus.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+    return f"{rows} rows, hash {total}, {settings or tr.TrainingSettings()}"
+
+
+def _write_record(spark: SparkSession, models_root: str, corpus: str | None, out_dir: str) -> None:
+    record = spark.createDataFrame([(corpus, out_dir)], RECORD_SCHEMA)
+    record.coalesce(1).write.mode("overwrite").parquet(f"{models_root}-record")
+
+
+def _read_record(spark: SparkSession, models_root: str):
+    try:
+        return spark.read.schema(RECORD_SCHEMA).parquet(f"{models_root}-record").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def training_frame(corpus: DataFrame, out_dir: str) -> DataFrame:
+    """Validate ``id, label, text``, quarantine rejected rows with a reason, write and return the training frame."""
     valid, rejected = fr.split_valid(corpus, "label", "text")
     rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     fr.prepare_training_frame(valid).write.mode("overwrite").parquet(f"{out_dir}/training")
-    return spark.read.parquet(f"{out_dir}/training")
+    return corpus.sparkSession.read.parquet(f"{out_dir}/training")
 
 
-def run_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                 settings: tr.TrainingSettings | None = None) -> TrainingRun:
-    """Fit the four classifiers, save them by name and write the grid and training reports."""
-    out_dir = out_dir or new_run_dir(spark, "train")
-    training = training_frame(spark, tables_dir, out_dir)
+def run_training(corpus: DataFrame, models_root: str, settings: tr.TrainingSettings | None = None) -> TrainingRun:
+    """Fit the four classifiers to ``id, label, text`` and save them by name under ``models_root``.
+
+    Earlier models there are overwritten.  The record of the corpus is blanked
+    first and written last, so a run that stops midway leaves no models that
+    pass for complete.  The training frame and the grid and training reports
+    go to a fresh folder.
+    """
+    spark = corpus.sparkSession
+    out_dir = new_run_dir(spark, "train")
+    fingerprint = corpus_fingerprint(corpus, settings)
+    training = training_frame(corpus, out_dir)
     trained = tr.fit_models(training, settings)
-    models_root = f"{out_dir}/models"
+    _write_record(spark, models_root, None, out_dir)
     md.save_models(trained.models, models_root)
     for name, grid in trained.grids.items():
         grid.withColumn("model", F.lit(name)).write.mode("overwrite").parquet(f"{out_dir}/grids/{name}")
     md.report_by_model(training, trained.models).write.mode("overwrite").parquet(f"{out_dir}/report")
-    run = TrainingRun(out_dir=out_dir, models_root=models_root, trained=trained, training=training)
-    _RUNS[(spark.sparkContext.applicationId, tables_dir)] = run
-    return run
+    _write_record(spark, models_root, fingerprint, out_dir)
+    return TrainingRun(out_dir, models_root, trained.models, training)
+
+
+def load_saved_models(spark: SparkSession, models_root: str, classes: dict[str, str] | None = None) -> dict:
+    """The models of the last complete run under ``models_root``; never trains.
+
+    Each is loaded by its class, from ``classes`` or else from its own metadata.
+    """
+    record = _read_record(spark, models_root)
+    if record is None or record.corpus is None:
+        raise FileNotFoundError(f"no complete set of models in {models_root}")
+    key = (spark.sparkContext.applicationId, models_root, record.out_dir)
+    if key not in _LOADED:
+        saved = md.catalog_classes(md.saved_model_metadata(spark, models_root))
+        missing = set(saved) - set(classes or saved)
+        if missing:
+            raise ValueError(f"no metadata for models {sorted(missing)}")
+        _LOADED[key] = md.load_models(models_root, {name: (classes or saved)[name] for name in saved})
+    return _LOADED[key]
 
 
 def training_run(spark: SparkSession, tables_dir: str) -> TrainingRun:
-    """This session's fitted models for the corpus in ``tables_dir``, training them on first use."""
-    run = _RUNS.get((spark.sparkContext.applicationId, tables_dir))
-    return run if run is not None else run_training(spark, tables_dir)
+    """The saved models of the corpus in ``tables_dir``, trained first if they are missing or out of date."""
+    corpus = tb.as_corpus(tb.read_train_corpus(spark, tables_dir))
+    root = models_folder(spark, tables_dir)
+    record = _read_record(spark, root)
+    if record is None or record.corpus != corpus_fingerprint(corpus):
+        run_training(corpus, root)
+        record = _read_record(spark, root)
+    classes = md.catalog_classes(tb.read_model_meta(spark, tables_dir))
+    return TrainingRun(record.out_dir, root, load_saved_models(spark, root, classes),
+                       spark.read.parquet(f"{record.out_dir}/training"))
 
 
 def train_and_save_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train program: per-model confusion counts and metrics on the training rows."""
-    run = run_training(spark, tables_dir)
+    run = run_training(tb.as_corpus(tb.read_train_corpus(spark, tables_dir)), models_folder(spark, tables_dir))
     return spark.read.parquet(f"{run.out_dir}/report")
 
 
@@ -99,7 +159,7 @@ def train_svm_word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_logistic_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid point of the logistic-regression search with its mean held-out AUC."""
-    grid = training_run(spark, tables_dir).trained.grids["lr_cv"]
+    grid = training_run(spark, tables_dir).grid("lr_cv")
     return grid.select(F.col("params")["numFeatures"].cast("int").alias("num_features"),
                        F.col("params")["regParam"].cast("double").alias("reg_param"),
                        F.col("avg_metric").alias("avg_auc"), "chosen")
@@ -107,7 +167,7 @@ def train_logistic_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_random_forest_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid point of the random-forest search with its mean held-out AUC."""
-    grid = training_run(spark, tables_dir).trained.grids["rf_cv"]
+    grid = training_run(spark, tables_dir).grid("rf_cv")
     return grid.select(F.col("params")["numFeatures"].cast("int").alias("num_features"),
                        F.col("params")["impurity"].alias("impurity"),
                        F.col("params")["maxDepth"].cast("int").alias("max_depth"),
@@ -124,7 +184,8 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str, estimator=None, gr
     """
     s = (settings or tr.TrainingSettings()).for_session(spark)
     out_dir = new_run_dir(spark, "cross_validate_grid")
-    training = tr.with_folds(training_frame(spark, tables_dir, out_dir), s)
+    corpus = tb.as_corpus(tb.read_train_corpus(spark, tables_dir))
+    training = tr.with_folds(training_frame(corpus, out_dir), s)
     if estimator is None:
         hashing = fx.hashing_tf(100, "tokens", "features")
         svm = LinearSVC(maxIter=10)

@@ -23,11 +23,11 @@ def test_explode_positions_and_empty_tokens(spark):
     assert got == [(1, 1, ""), (1, 2, "a"), (1, 3, ""), (1, 4, "b"), (2, 1, "")]
 
 
-def test_global_rank_equals_row_number(spark):
+def test_global_rank_equals_row_number(spark, scratch):
     rng = random.Random(7)
     rows = [(f"w{rng.randrange(500)}{i}", rng.randrange(5)) for i in range(3000)]
     df = spark.createDataFrame(rows, "word string, count long").repartition(5)
-    ranked = wd.with_global_rank(df, ["count", "word"], num_partitions=7)
+    ranked = wd.with_global_rank(df, ["count", "word"], f"{scratch}/ranking", num_partitions=7)
     want = df.withColumn("want", F.row_number().over(Window.orderBy("count", "word")))
     joined = ranked.join(want, ["word", "count"])
     assert joined.count() == 3000
