@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
-from sentiflow.functions.metrics import metrics_report
+from sentiflow.functions.metrics import CELLS, metrics_report
+from sentiflow.operators.frames import add_cleaned_columns
 from sentiflow.operators.training import servable
 
 CV_CLASS_SUFFIX = "CrossValidatorModel"
 
+# Equal rows that one task makes at a time when missing predictions are filled in.
+COPIES_PER_BLOCK = 10_000
+
 # The fields of a saved model's metadata line that the catalog reads.
 SAVED_METADATA = T.StructType([
     T.StructField("class", T.StringType()),
@@ -112,7 +116,40 @@ def report_by_model(frame: DataFrame, models: Mapping[str, object], label_col: s
     """Confusion counts and metrics of every model's predictions against ``label_col``.
 
     All models score the same rows in one plan and one grouped aggregate
-    reports them.
+    reports them.  Without any rows, each model has zero counts.
     """
     scored = score_with_all_models(frame, models, keep=[label_col])
-    return metrics_report(scored, ["model"], label=label_col, prediction="prediction")
+    report = metrics_report(scored, ["model"], label=label_col, prediction="prediction")
+    names = frame.sparkSession.createDataFrame([(name,) for name in models], "model string")
+    return names.join(report, "model", "left").fillna(0, list(CELLS))
+
+
+def missing_predictions(lines: DataFrame, log: DataFrame, models: Mapping[str, object]) -> DataFrame:
+    """One row ``model, text, prediction`` for each line that a model's log lacks.
+
+    Logged texts lose their surrounding spaces, and empty ones may be NULL, so
+    both sides are compared without them.  ``lines`` holds ``line_id, line``,
+    where rows of one id are one line, and ``log`` holds ``model, text,
+    prediction``, where only predictions of 0 or 1 count.  Each text is
+    scored once, however many of its lines are missing.  The rows of a text
+    are made in blocks that are dealt out, as one text may be a large part of
+    all lines.
+    """
+    text = lambda c: F.trim(F.coalesce(F.col(c), F.lit(""))).alias("text")
+    seen = (lines.select(text("line"), "line_id").distinct().groupBy("text").agg(F.count("line_id").alias("lines")))
+    logged = (log.where(F.col("prediction").isin(0, 1)).select(text("text"), "model").groupBy("text")
+                 .agg(*(F.count(F.when(F.col("model") == name, 1)).alias(f"logged__{name}") for name in models)))
+    lacking = seen.join(logged, "text", "left").select("text", *(
+        F.greatest(F.col("lines") - F.coalesce(F.col(f"logged__{name}"), F.lit(0)), F.lit(0)).alias(f"missing__{name}")
+        for name in models)).where(" + ".join(f"missing__{name}" for name in models) + " > 0")
+    scored = add_predictions(add_cleaned_columns(lacking, "text"), models)
+    per_model = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("model"), F.col(f"prediction__{name}").alias("prediction"),
+                 F.col(f"missing__{name}").alias("missing")) for name in models)))
+    blocks = (scored.select("text", per_model.alias("m")).select("m.*", "text").where("missing > 0")
+                    .select("model", "text", "prediction", "missing", F.explode(F.expr(
+                        f"sequence(0L, missing - 1, {COPIES_PER_BLOCK}L)")).alias("first")))
+    return (blocks.repartition("model", "text", "first")
+                  .select("model", "text", "prediction",
+                          F.explode(F.expr(f"sequence(first, least(first + {COPIES_PER_BLOCK}L, missing) - 1)")))
+                  .select("model", "text", "prediction"))

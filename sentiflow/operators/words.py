@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.functions import text as tx
+from sentiflow.operators.frames import add_cleaned_columns
 
 
 def explode_words(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -118,3 +119,34 @@ def unseen_words_by_batch(words: DataFrame, vocabulary: DataFrame, seconds: int
                          F.coalesce(F.sum(F.when(unseen, F.col("n"))), F.lit(0)).cast("long").alias("unseen_words"),
                          F.count(F.when(unseen, 1)).alias("distinct_unseen"))
                     .withColumn("unseen_share", F.try_divide(F.col("unseen_words").cast("double"), F.col("words"))))
+
+
+def daily_word_lines(lines: DataFrame) -> DataFrame:
+    """``day, word, lines``: the lines of each UTC day that hold a cleaned word at least once.
+
+    Days are cut from ``received_at``.  Lines without a word count under NULL,
+    so every day with lines has a row.
+    """
+    day = F.expr("date_from_unix_date(cast(floor(unix_seconds(received_at) / 86400) as int))")
+    words = F.filter(F.array_distinct("words"), lambda w: w != "")
+    cleaned = add_cleaned_columns(lines.select("received_at", "line"), "line")
+    return (cleaned.select(day.alias("day"), F.explode_outer(words).alias("word"))
+                   .groupBy("day", "word").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def trending_words(daily: DataFrame, top: int = 20) -> DataFrame:
+    """Each day's ``top`` words by lines gained since the day before, from :func:`daily_word_lines`.
+
+    ``day, rank, word, lines, lines_before, gain``; ties go by word.  Only
+    words that gained are listed, and the first day has nothing to compare with.
+    """
+    history = Window.partitionBy("word").orderBy("day")
+    follows = F.lag("day").over(history) == F.date_sub("day", 1)
+    before = F.when(follows, F.lag("lines").over(history)).otherwise(F.lit(0))
+    gained = (daily.where("word is not null").withColumn("lines_before", before)
+                   .withColumn("gain", F.col("lines") - F.col("lines_before")).where("gain > 0"))
+    first = daily.agg(F.min("day").alias("first_day"))
+    later = gained.join(F.broadcast(first), F.col("day") > F.col("first_day"))  # one row
+    order = Window.partitionBy("day").orderBy(F.desc("gain"), "word")
+    return (later.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+                 .select("day", "rank", "word", "lines", "lines_before", "gain"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.operators import frames as fr
+from sentiflow.operators import words as wd
 from sentiflow.plans import corpus
 from sentiflow.plans import sql_text as sq
+from sentiflow.session import new_run_dir
 from sentiflow.sources import tables as tb
 
 
@@ -57,3 +59,38 @@ def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (per_text.groupBy("model", "account").agg(
         F.sum("n").alias("messages"), F.count("*").alias("texts"), F.sum("p1").alias("positive"), F.sum("p0").alias("negative"))
         .withColumn("positive_share", F.try_divide(F.col("positive").cast("double"), F.col("positive") + F.col("negative"))))
+
+
+def labelling_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged texts without a usable hand label, those that would tell most first.
+
+    ``dispute`` is the smaller number of models on either side: a model counts
+    on each side it ever predicted for the text.  After it, frequent texts
+    come first, then code point order.
+    """
+    logs = tb.as_logged_predictions(tb.read_prediction_log(spark, tables_dir)).where("text is not null")
+    said = lambda value: F.coalesce(F.max((F.col("prediction") == value).cast("long")), F.lit(0))
+    per_model = logs.groupBy("text", "model").agg(said(1).alias("p"), said(0).alias("q"), F.count(F.lit(1)).alias("n"))
+    texts = per_model.groupBy("text").agg(
+        F.sum(F.when(F.col("model").isNotNull(), F.col("p")).otherwise(0)).alias("models_positive"),
+        F.sum(F.when(F.col("model").isNotNull(), F.col("q")).otherwise(0)).alias("models_negative"),
+        F.sum("n").alias("log_rows"))
+    labelled = tb.read_gold_labels(spark, tables_dir).where("label in (0, 1)").select("text")
+    queue = (texts.join(labelled, "text", "left_anti")
+                  .withColumn("dispute", F.least("models_positive", "models_negative")))
+    ranked = wd.with_global_rank(queue, [F.desc("dispute"), F.desc("log_rows"), F.col("text")],
+                                 f"{new_run_dir(spark, 'labelling_queue')}/ranking", rank_col="position")
+    return ranked.select("position", "text", "dispute", "models_positive", "models_negative", "log_rows")
+
+
+LABELLING_QUEUE_SQL = """
+WITH t AS (SELECT original_text AS text, count(DISTINCT model) FILTER (WHERE prediction = 1) AS models_positive,
+                  count(DISTINCT model) FILTER (WHERE prediction = 0) AS models_negative, count(*) AS log_rows
+           FROM prediction_log WHERE original_text IS NOT NULL
+             AND original_text NOT IN (SELECT text FROM gold_labels WHERE label IN (0, 1) AND text IS NOT NULL)
+           GROUP BY original_text),
+d AS (SELECT *, least(models_positive, models_negative) AS dispute FROM t)
+SELECT row_number() OVER (ORDER BY dispute DESC, log_rows DESC, text) AS position,
+       text, dispute, models_positive, models_negative, log_rows
+FROM d
+"""

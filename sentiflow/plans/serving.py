@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import frames as fr
 from sentiflow.operators import models as md
-from sentiflow.operators.logs import read_predictions
+from sentiflow.operators import words as wd
+from sentiflow.operators.logs import append_predictions, read_predictions
+from sentiflow.plans import sql_text as sq
 from sentiflow.plans.training import training_run
 from sentiflow.session import new_run_dir
 from sentiflow.sources import tables as tb
@@ -175,3 +177,38 @@ def serve_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     for query in serve(spark, _line_source(spark, tables_dir), models, run):
         query.awaitTermination()
     return read_scored_log(spark, f"{run}/log")
+
+
+def backfill_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the lines that a model's log lacks, such as those served before the model was added.
+
+    The new rows are appended to a log with their scoring time, in files of
+    their own; earlier rows are only read.  With them in the log, a second run
+    finds nothing to add.
+    """
+    log = tb.as_logged_predictions(tb.read_prediction_log(spark, tables_dir))
+    found = md.missing_predictions(tb.read_stream_lines(spark, tables_dir), log, served_models(spark, tables_dir))
+    out = f"{new_run_dir(spark, 'backfill')}/log"
+    append_predictions(found.withColumn("scored_at", F.current_timestamp()), out)
+    return read_predictions(spark, out).select("model", "text", "prediction")
+
+
+def stream_trending_words(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+    """Per day of the line stream, the words that gained most lines since the day before."""
+    run = new_run_dir(spark, "trending_words")
+    wc.start_daily_word_lines(_line_source(spark, tables_dir), f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return wd.trending_words(wc.latest_daily_word_lines(spark, f"{run}/counts"), top)
+
+
+_SQL_WORDS = sq.sql_split_words(sq.sql_clean("line"))
+STREAM_TRENDING_WORDS_SQL = f"""
+WITH l AS (SELECT DISTINCT line_id, line, DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER) AS day
+           FROM stream_lines),
+w AS (SELECT day, unnest(list_distinct({_SQL_WORDS})) AS word FROM l),
+c AS (SELECT day, word, count(*) AS lines FROM w WHERE word <> '' GROUP BY day, word),
+g AS (SELECT c.day, c.word, c.lines, coalesce(b.lines, 0) AS lines_before, c.lines - coalesce(b.lines, 0) AS gain
+      FROM c LEFT JOIN c b ON b.word = c.word AND b.day = c.day - 1
+      WHERE c.day > (SELECT min(day) FROM l)),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, word) AS rank FROM g WHERE gain > 0)
+SELECT CAST(day AS DATE) AS day, CAST(rank AS INTEGER) AS rank, word, lines, lines_before, gain FROM r WHERE rank <= 20
+"""
