@@ -55,7 +55,7 @@ def label_index_table(df: DataFrame, indexer: StringIndexerModel, label_col: str
     counts = (df.where(F.col(label_col).isNotNull())
                 .groupBy(label_col).agg(F.count(F.lit(1)).alias("count"))
                 .withColumn("label_text", F.col(label_col).cast("string")))
-    return (counts.join(F.broadcast(mapping), "label_text")
+    return (counts.join(mapping, "label_text")
                   .select(F.col(label_col).alias("label"), "count", "label_index"))
 
 

@@ -40,7 +40,7 @@ def fitted(spark):
     frame.unpersist()
 
 
-def test_every_model_beats_the_majority_rate(fitted):
+def test_hashed_models_beat_the_majority_rate(fitted):
     frame, trained = fitted
     report = {r.model: r for r in md.report_by_model(frame, trained.models).collect()}
     assert set(report) == set(tr.MODEL_NAMES)
