@@ -63,21 +63,28 @@ def write_archive(pages: DataFrame, work: Workspace, least_bytes: int = 0, captu
     Of the records with equal payloads of at least ``least_bytes``, the one
     with the largest ``page_id`` is a response and the others revisit it;
     records with smaller payloads are all responses.  A null ``html`` is an
-    empty payload.  Rows need distinct ``page_id``; a row without one becomes a
-    response with no record id.
+    empty payload.  Repeated rows, and others that share their ``page_id``, each
+    have a record; a row without one becomes a response with no record id.
     """
     date = (captured or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     facts = work.store(rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"),
                                    base32_sha1(F.col("payload")).alias("sha1")), "facts")
-    holders = facts.groupBy("digest").agg(F.max("page_id").alias("holder"))
+    last = F.max(F.struct("page_id", "rows"))
+    holders = work.store(facts.groupBy("digest", "page_id").agg(F.count("*").alias("rows")).groupBy("digest").agg(last.alias("last"))
+                         .select("digest", F.col("last.page_id").alias("holder"), "last.rows"), "holders")
     refers = F.when((F.col("bytes") >= least_bytes) & (F.col("page_id") < F.col("holder")), F.col("holder"))
-    headers = work.store(facts.join(holders, "digest").withColumn("refers_to", refers)
+    headers = work.store(facts.join(holders.drop("rows"), "digest").withColumn("refers_to", refers)
                          .select("page_id", "digest", _header(date).alias("header")), "headers")
-    kept = holders.withColumnRenamed("digest", "held")
-    payloads = work.store(rows.join(kept, (F.col("digest") == F.col("held")) & F.col("page_id").eqNullSafe(F.col("holder")))
-                          .select("digest", "payload"), "payloads")
+
+    def held(condition: str) -> DataFrame:
+        kept = holders.where(condition).withColumnRenamed("digest", "held")
+        same = (F.col("digest") == F.col("held")) & F.col("page_id").eqNullSafe(F.col("holder"))
+        return rows.join(kept, same).select("digest", "payload")
+
+    # Only payloads whose holder is a repeated row need a shuffle to be stored once.
+    payloads = work.store(held("rows = 1").union(held("rows > 1").dropDuplicates(["digest"])), "payloads")
     return Archive(headers, payloads)
 
 

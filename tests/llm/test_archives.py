@@ -39,6 +39,24 @@ def test_small_payloads_and_empty_tables(spark):
     assert read(frame.limit(0)).count() == 0
 
 
+def test_repeated_pages_each_have_one_record(spark):
+    rows = [(1, "u", "ab"), (1, "u", "ab"), (0, "u", "ab"), (None, "u", "cd"), (None, None, "cd"), (4, "u", None), (4, "u", "")]
+    archive = warc_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), Workspace(spark, "test"))
+    found = sorted((-1 if r.page_id is None else r.page_id, bytes(r.payload), r.record_type, r.refers_to) for r in warc_archive.read_archive(archive).collect())
+    assert found == [(-1, b"cd", "response", None)] * 2 + [
+        (0, b"ab", "revisit", 1), *[(1, b"ab", "response", None)] * 2, *[(4, b"", "response", None)] * 2]
+    assert archive.payloads.count() == 3
+
+
+def test_turns_are_collected_in_order_without_repeats(spark):
+    # Made-up turns, with repeated rows, equal numbers and nulls.
+    rows = [(1, 2, "assistant", "B"), (1, 1, "user", "A"), (1, 1, "user", "A"), (1, 2, None, "C"), (2, None, "user", None), (None, 1, "user", "D")]
+    turns = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, turns string")
+    found = {r.conv_id: [tuple(t) for t in r.turns] for r in preferences.collect_turns(turns).collect()}
+    assert found == {1: [("user", "A"), (None, "C"), ("assistant", "B")], 2: [("user", None)]}
+    assert preferences.collect_turns(turns.limit(0)).count() == 0
+
+
 def test_preferences_share_their_common_turns(spark):
     # Made-up conversations.
     turn = "array<struct<role:string,text:string>>"
