@@ -397,7 +397,7 @@ def keep_one_per_group(docs: DataFrame, work: Workspace, size: int = 5, percent:
     """Keep the row with the smallest ``doc_id`` of every group of linked documents.
 
     All columns of ``docs`` are returned.  Rows without ``doc_id`` can't be
-    matched to their group and stay.
+    matched to their group and stay, and so do repeated rows under the kept id.
     """
     groups = ngram_links(docs, work, size, percent)
     dropped = work.store(groups.where("component_id < doc_id").select("doc_id"), "dropped")
