@@ -2,17 +2,23 @@
 
 A rule rejects a document if one of its measures lies above a cutoff.  Cutoffs
 are chosen separately for each stratum, a language by default, from a fixed
-grid.  A cutoff may be used only if the labelled good documents show, by an
-exact binomial test, that it rejects at most a given share of good documents;
-the test level is divided by the number of all tests.  Everything here is made
-of built-in DataFrame functions.
+grid.  A cutoff is certified if the labelled good documents show, by an exact
+binomial test, that it rejects at most a given share of good documents.  The
+grid is tested from loose to strict up to the first failure, so the test level
+is divided only by the number of such series: one per rule and stratum, and one
+per rule for all strata together.
+
+A stratum with too few labels to certify a cutoff takes the one certified on
+all strata together.  That one bounds the share of all good documents, not of
+the stratum's own; it is raised as far as the stratum's own labels ask for.
+Everything here is made of built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.llm.storage import Workspace, read, without
@@ -34,9 +40,9 @@ MEASURES = {
 class Risk:
     """What the choice of cutoffs guarantees."""
 
-    #: Share of a stratum's good documents that one rule may reject at most.
+    #: Share of good documents that one rule may reject at most: of a stratum's if it has a cutoff of its own, else of all.
     false_rejections: float = 0.01
-    #: Chance that any cutoff breaks this, over all rules, strata and grid points together.
+    #: Chance that any cutoff breaks this, over all rules and strata together.
     error: float = 0.05
     #: Cutoffs tried per rule: 1/grid, 2/grid, ...
     grid: int = 50
@@ -111,12 +117,17 @@ def _log_binomial_tail(k: Column, n: Column, share: float) -> Column:
 
 
 def certified_cutoffs(measured: DataFrame, good: DataFrame, risk: Risk) -> DataFrame:
-    """The lowest certified cutoff per ``stratum`` and ``rule``; none where the labels can't certify any.
+    """The cutoff per ``stratum`` and ``rule``; none where the labels can't certify any.
 
-    ``good`` holds the ``doc_id`` of labelled good documents.
+    ``good`` holds the ``doc_id`` of labelled good documents.  Rows with a null
+    ``stratum`` are certified on all strata together and hold for strata
+    without labels.  A stratum that can't certify a cutoff has the same one, or
+    the lowest above it that rejects no more than the permitted share of the
+    stratum's own labelled good documents.
     """
     values = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(e).alias("value")) for rule, e in MEASURES.items())))
     held = (measured.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select("stratum", values.alias("v"))
+            .withColumn("stratum", F.explode(F.array("stratum", F.lit(None))))
             .groupBy("stratum", F.col("v.rule").alias("rule"), F.ceil(F.col("v.value") * risk.grid).cast("int").alias("step"))
             .agg(F.count("*").alias("n")))
     counts = held.groupBy("stratum", "rule").agg(
@@ -124,12 +135,16 @@ def certified_cutoffs(measured: DataFrame, good: DataFrame, risk: Risk) -> DataF
     tried = counts.select("stratum", "rule", "n", "steps", F.explode(F.sequence(F.lit(1), F.lit(risk.grid - 1))).alias("step"))
     tried = tried.withColumn("rejected", F.aggregate(
         "steps", F.lit(0).cast("long"), lambda a, s: a + F.when(s["step"] > F.col("step"), s["n"]).otherwise(0)))
-    tests = counts.agg((F.count("*") * (risk.grid - 1)).alias("tests"))
-    likely = F.col("rejected") <= F.col("n") * risk.false_rejections
-    passed = (tried.where(likely).join(F.broadcast(tests))  # one row
-              .where(_log_binomial_tail(F.col("rejected"), F.col("n"), risk.false_rejections)
-                     <= F.log(F.lit(risk.error) / F.col("tests"))))
-    return passed.groupBy("stratum", "rule").agg((F.min("step") / risk.grid).alias("cutoff"))
+    series = counts.agg(F.count("*").alias("series"))
+    # A looser cutoff rejects no more documents, so it passes whenever a stricter one does.
+    passed = (_log_binomial_tail(F.col("rejected"), F.col("n"), risk.false_rejections)
+              <= F.log(F.lit(risk.error) / F.col("series")))
+    found = (tried.where(F.col("rejected") <= F.col("n") * risk.false_rejections).join(F.broadcast(series))  # one row
+             .groupBy("stratum", "rule").agg(F.min("step").alias("harmless"), F.min(F.when(passed, F.col("step"))).alias("own")))
+    common = F.max(F.when(F.col("stratum").isNull(), F.col("own"))).over(Window.partitionBy("rule"))  # a row per stratum
+    return (found.withColumn("common", common)
+            .withColumn("step", F.expr("coalesce(own, if(common is null, null, greatest(common, harmless)))"))
+            .where("step is not null").select("stratum", "rule", (F.col("step") / risk.grid).alias("cutoff")))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, work: Workspace, stratum: str = "lang",
@@ -145,12 +160,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, work: Workspace, stratum
     """
     risk = risk or Risk()
     measured = work.store(measure_texts(docs.select("doc_id", "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))), "measured")
-    cutoffs = certified_cutoffs(measured, labels.where("quality = 1"), risk)
-    limits = cutoffs.groupBy("stratum").agg(*(
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_limit") for rule in MEASURES))
-    above = [F.coalesce(F.expr(e) > F.col(f"{rule}_limit"), F.lit(False)) for rule, e in MEASURES.items()]
+    good = labels.where("quality = 1")
+    cutoffs = work.store(certified_cutoffs(measured, good, risk), "cutoffs")
+    limits = [F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in MEASURES]
+    labelled = measured.join(good.select("doc_id").distinct(), "doc_id", "left_semi").select("stratum").distinct()
+    own = labelled.join(cutoffs, "stratum", "left").groupBy("stratum").agg(F.struct(*limits).alias("own"))
+    common = cutoffs.where("stratum is null").agg(F.struct(*limits).alias("common"))  # one row
+    above = [F.coalesce(F.expr(e) > F.coalesce("own", "common")[rule], F.lit(False)) for rule, e in MEASURES.items()]
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
-    return (measured.join(limits, "stratum", "left")
+    return (measured.join(own, "stratum", "left").join(F.broadcast(common))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & ~F.greatest(*above)).alias("kept")))
 

@@ -77,11 +77,33 @@ def test_cutoffs_pass_the_exact_binomial_test(spark):
     risk = quality_rules.Risk(grid=10)
     found = {r.rule: r.cutoff for r in quality_rules.certified_cutoffs(measured, measured, risk).collect()}
     chance = sum(math.comb(4000, k) * 0.01 ** k * 0.99 ** (4000 - k) for k in range(21))  # 20 documents lie above 0.1
-    assert found["symbols"] == (0.1 if chance <= 0.05 / (4 * 9) else 0.3)
+    assert found["symbols"] == (0.1 if chance <= 0.05 / (4 * 2) else 0.3)
     few = quality_rules.certified_cutoffs(measured.limit(50), measured, risk)
     assert few.count() == 0
 
 
+def test_strata_with_few_labels_take_the_common_cutoffs(spark):
+    """Made-up measures: 300 good documents in each of five languages, one of which writes many capitals."""
+    columns = ("doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, "
+               "n_dup_lines long, n_repeat_words long")
+    rows = [(i, f"l{i % 5}", 100, 1000, 10, 50, 10, 0, 0) for i in range(1500)]
+    rows += [(i, "capitals", 100, 1000, 10, 900, 10, 0, 0) for i in range(1500, 1503)]
+    measured = spark.createDataFrame(rows, columns)
+    found = {(r.stratum, r.rule): r.cutoff for r in quality_rules.certified_cutoffs(measured, measured, quality_rules.Risk()).collect()}
+    assert {found[s, "symbols"] for s in (None, "l0", "l4", "capitals")} == {0.02}
+    assert found[None, "capitals"] == found["l0", "capitals"] == 0.06 and found["capitals", "capitals"] == 0.9
+
+
+def test_junk_is_rejected_in_languages_with_few_or_no_labels(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    junk = " ".join(f"word{i} &&&" for i in range(60))  # made up for the test
+    docs = spark.createDataFrame([(i, prose, f"l{i % 5}") for i in range(1500)] + [(2000, junk, "l0"), (2001, junk, "new"), (2002, prose, "new")],
+                                 "doc_id long, text string, lang string")
+    labels = docs.where("doc_id < 1500").selectExpr("doc_id", "1 as quality")
+    verdicts = quality_rules.judge_documents(docs, labels, Workspace(spark, "test")).where("not kept").collect()
+    assert {r.doc_id for r in verdicts} == {2000, 2001}
+
+
 def test_classifier_separates_held_out_texts(spark, odd_docs, no_docs):
     rng = np.random.default_rng(0)
     word = lambda: "".join(rng.choice(list("aeioustrn"), 5))
