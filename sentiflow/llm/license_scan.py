@@ -23,17 +23,22 @@ from sentiflow.llm.storage import read
 #: Phrases whose every occurrence is counted, with the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, its SPDX identifiers and how the license is named in prose, both in plain words.
+#: Label, its SPDX identifiers and how the license is named in prose, both in plain words.  Labels without a version
+#: stand for mentions that give none; a longer mention with a version covers them.
 LICENSES = """
 mit | mit | (?:mit|expat|x11) licen[sc]e
 apache-1.1 | apache 1 1 | apache (?:software )?licen[sc]e (?:version |v )?1 1
-apache-2.0 | apache 2 0 | apache (?:software )?licen[sc]e (?:version |v ?)?2(?: 0)?
-gpl-2.0 | gpl 2 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e|gpl) (?:version |v ?)?2(?: 0)?
-gpl-3.0 | gpl 3 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e|gpl) (?:version |v ?)?3(?: 0)?
-lgpl-2.1 | lgpl 2 1(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e|lgpl) (?:version |v ?)?2 1
-lgpl-3.0 | lgpl 3 0(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e|lgpl) (?:version |v ?)?3(?: 0)?
-agpl-3.0 | agpl 3 0(?: only| or later)? | (?:gnu )?(?:affero general public licen[sc]e|agpl)(?: (?:version |v ?)?3(?: 0)?)?
+apache | apache | apache (?:software )?licen[sc]e
+apache-2.0 | apache 2(?: 0)? | apache (?:software )?licen[sc]e (?:version |v ?)?2(?: 0)?
+gpl | gpl | (?:gnu )?(?:general public licen[sc]e|gpl)
+gpl-2.0 | gpl 2 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e |gpl ?)(?:version |v ?)?2(?: 0)?
+gpl-3.0 | gpl 3 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e |gpl ?)(?:version |v ?)?3(?: 0)?
+lgpl | lgpl | (?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)
+lgpl-2.1 | lgpl 2 1(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e |lgpl ?)(?:version |v ?)?2 1
+lgpl-3.0 | lgpl 3 0(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e |lgpl ?)(?:version |v ?)?3(?: 0)?
+agpl-3.0 | agpl 3 0(?: only| or later)? | (?:gnu )?(?:affero general public licen[sc]e|agpl)(?: ?(?:version |v ?)?3(?: 0)?)?
 gfdl-1.3 | gfdl 1 [123](?: only| or later)? | gnu free documentation licen[sc]e
+bsd | bsd | bsd(?: style)? licen[sc]e
 bsd-2-clause | bsd 2 clause | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd) licen[sc]e
 bsd-3-clause | bsd 3 clause | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd) licen[sc]e
 bsd-4-clause | bsd 4 clause | (?:bsd 4 clause|4 clause bsd|original bsd) licen[sc]e
@@ -74,11 +79,11 @@ sspl-1.0 | sspl 1 0 | server side public licen[sc]e
 busl-1.1 | busl 1 1 | business source licen[sc]e
 elastic-2.0 | elastic 2 0 | elastic licen[sc]e
 cc0-1.0 | cc0 1 0 | (?:creative commons (?:zero|cc0)|cc0)(?: 1 0 universal)?
-cc-by-4.0 | cc by [234] [05] | creative commons attribution(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-sa-4.0 | cc by sa [234] [05] | creative commons attribution share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nc-4.0 | cc by nc [234] [05] | creative commons attribution non ?commercial(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nd-4.0 | cc by nd [234] [05] | creative commons attribution no ?deriv(?:ative)?s(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nc-sa-4.0 | cc by nc sa [234] [05] | creative commons attribution non ?commercial share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+cc-by-4.0 | cc by(?: [234] [05])? | creative commons attribution(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+cc-by-sa-4.0 | cc by sa(?: [234] [05])? | creative commons attribution share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+cc-by-nc-4.0 | cc by nc(?: [234] [05])? | creative commons attribution non ?commercial(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+cc-by-nd-4.0 | cc by nd(?: [234] [05])? | creative commons attribution no ?deriv(?:ative)?s(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+cc-by-nc-sa-4.0 | cc by nc sa(?: [234] [05])? | creative commons attribution non ?commercial share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
 """.strip()
 
 #: Label, keyword and a passage of the license's own text.
@@ -102,7 +107,7 @@ all-rights-reserved | rights | all rights reserved
 #: Forms of a rule: its priority, how sure a detection is, and the expression round the SPDX identifier or the name.
 _TAGGED = 4, 1.0, "spdx licen[sc]e identifier {id}"
 _GRANTED = 3, 0.9, ("(?:licen[sc]ed|released|distributed|available|provided|published|covered) under "
-                    "(?:the )?(?:terms (?:and conditions )?of )?(?:the )?{name}")
+                    "(?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?(?:gnu )?(?:{name}|{id})")
 _LINKED = 2, 0.8, "(?:opensource|spdx) org licen[sc]es? {id}"
 _NAMED = 1, 0.5, "{name}"
 

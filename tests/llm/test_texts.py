@@ -147,6 +147,15 @@ def test_byte_probabilities_sum_to_one_and_follow_the_training_texts():
     ("SPDX-License-Identifier: MIT", ["mit"]),
     ("GNU Lesser General Public License v2.1 and the MIT License", ["lgpl-2.1", "mit"]),
     ("a licence to kill, permission denied", []),
+    ("Licensed under CC BY-NC 4.0.", ["cc-by-nc-4.0"]),
+    ("Licensed under CC BY-SA.", ["cc-by-sa-4.0"]),
+    ("This tool is licensed under MIT.", ["mit"]),
+    ("Licensed under Apache-2.0", ["apache-2.0"]),
+    ("It comes with a GPL license.", ["gpl"]),
+    ("The library has an LGPL license.", ["lgpl"]),
+    ("It comes with a BSD license.", ["bsd"]),
+    ("See the Apache License for details.", ["apache"]),
+    ("Licensed under the GPLv3", ["gpl-3.0"]),
 ])
 def test_license_rules(text, labels):
     padded = f" {license_scan.plain(pa.array([text]))[0]} "
