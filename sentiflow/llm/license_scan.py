@@ -106,7 +106,8 @@ all-rights-reserved | rights | all rights reserved
 
 #: Forms of a rule: its priority, how sure a detection is, and the expression round the SPDX identifier or the name.
 _TAGGED = 4, 1.0, "spdx licen[sc]e identifier {id}"
-_GRANTED = 3, 0.9, ("(?:licen[sc]ed|released|distributed|available|provided|published|covered) under "
+_GRANTS = "released", "distributed", "available", "provided", "published", "covered"
+_GRANTED = 3, 0.9, (f"(?:licen[sc]ed|{'|'.join(_GRANTS)}) under "
                     "(?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?(?:gnu )?(?:{name}|{id})")
 _LINKED = 2, 0.8, "(?:opensource|spdx) org licen[sc]es? {id}"
 _NAMED = 1, 0.5, "{name}"
@@ -140,7 +141,8 @@ def rules() -> tuple[Rule, ...]:
 
 
 #: A text without any of these holds no detection.
-_GATES = ("licen", "cc0", "permission", "redistribut", "endorse", "advertising", "warranty", "unencumbered", " domain", "all rights reserved")
+_GATES = ("licen", "gpl", "creative commons", "cc0", "permission", "redistribut", "endorse", "advertising", "warranty", "unencumbered",
+          " domain", "all rights reserved", *(f" {grant} under " for grant in _GRANTS))
 
 
 def detect(text: str) -> list[tuple[int, int, Rule]]:

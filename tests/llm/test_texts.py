@@ -156,12 +156,36 @@ def test_byte_probabilities_sum_to_one_and_follow_the_training_texts():
     ("It comes with a BSD license.", ["bsd"]),
     ("See the Apache License for details.", ["apache"]),
     ("Licensed under the GPLv3", ["gpl-3.0"]),
+    ("It is released under the GNU GPL v3.", ["gpl-3.0"]),
+    ("It is distributed under the LGPL 2.1.", ["lgpl-2.1"]),
+    ("It is available under the AGPL.", ["agpl-3.0"]),
+    ("The photos are published under Creative Commons Zero.", ["cc0-1.0"]),
+    ("It is released under MIT.", ["mit"]),
 ])
 def test_license_rules(text, labels):
     padded = f" {license_scan.plain(pa.array([text]))[0]} "
     assert [r.label for _, _, r in license_scan.detect(padded)] == labels
 
 
+def wordings(pattern):
+    """Texts that match a rule's pattern: every alternative once, with and without the optional parts."""
+    for choice in range(12):
+        text = pattern.removeprefix("(?<= )").removesuffix("(?= )").replace("licen[sc]e", "license")
+        text = text.replace(".{0,60}", "").replace(r"(?:\w+ ){1,12}", "its owner ")
+        text = re.sub(r"\[(\w+)\]", lambda m: m[1][choice % len(m[1])], text)
+        while (inner := re.search(r"\(\?:([^()]*)\)(\??)", text)):
+            options = inner[1].split("|") + [""] * bool(inner[2])
+            text = text[:inner.start()] + options[choice % len(options)] + text[inner.end():]
+        yield re.sub(r"(.)\?", r"\1", text)
+
+
+def test_every_license_rule_is_reached():
+    for rule in license_scan.rules():
+        for text in wordings(rule.pattern.pattern):
+            assert rule.pattern.search(f" {text} "), (rule, text)
+            assert license_scan.detect(f" {text} {rule.keyword.strip()} "), (rule, text)
+
+
 def test_license_phrases_equal_plain_python(spark, odd_docs, no_docs):
     text = "MIT license mit-license; x General Public License. Apache\nLicense"
     rows = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
