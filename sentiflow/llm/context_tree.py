@@ -1,9 +1,15 @@
 """Language-model scores from context-tree weighting over bytes, with word statistics beside them.
 
 The model predicts each byte from the bytes before it, as eight binary choices.
-For every context of up to three bytes and every choice, a Krichevsky-Trofimov
+For every context of up to six bytes and every choice, a Krichevsky-Trofimov
 estimate is made from the training texts.  Context-tree weighting then mixes
-the estimates of all depths by how well each predicted the training texts.
+the estimates of all depths by how well each predicted the training texts; a
+context that they don't hold leaves the choice to the shorter ones.
+
+Contexts of up to two bytes are few, whatever the data, and every task has their
+estimates.  The longer ones are dealt out by their last three bytes, so that a
+task holds whole branches of the tree, and go back to the blocks of texts that
+have them.
 """
 
 from __future__ import annotations
@@ -12,20 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
 from sentiflow.llm.storage import Workspace, read
 
-#: Three-byte contexts that keep estimates of their own; the rarer ones after the same two bytes share one.
-DEEP_CONTEXTS = 8192
-#: Distinct words whose counts are summed in one task.
-WORDS_PER_BUCKET = 2_000_000
+#: Distinct words or contexts of all blocks whose counts are summed in one task.
+KEYS_PER_BUCKET = 2_000_000
 _BLOCK_BYTES = 8 << 20
-_GAP = 3  # zero bytes after each text: its end, and clean contexts for the next one
+_GAP = 6  # the longest context; zero bytes after each text: its end, and clean contexts for the next one
+
+_SPREAD = 0x9E3779  # odd, so that products modulo 2 ** 24 can be undone
+_GATHER = pow(_SPREAD, -1, 1 << 24)
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,10 +46,52 @@ def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced, np.append(begin, len(spaced))
 
 
-def _contexts(spaced: np.ndarray) -> np.ndarray:
-    """The three bytes before each byte from the fourth on, as one number."""
-    wide = spaced.astype(np.uint32)
-    return wide[:-3] << 16 | wide[1:-2] << 8 | wide[2:-1]
+def _codes(spaced: np.ndarray) -> np.ndarray:
+    """Each byte from the seventh on with the six before it, as one number.
+
+    From the top: the last three bytes, spread over 24 bits, eight zeros, the
+    fourth to sixth last byte, and the byte itself.
+    """
+    before = lambda k: spaced[_GAP - k:len(spaced) - k]
+    last = before(3).astype(np.uint32) << 16 | before(2).astype(np.uint32) << 8 | before(1)
+    codes = (last * np.uint32(_SPREAD) & 0xFFFFFF).astype(np.uint64)
+    codes <<= np.uint64(16)
+    for k in (4, 5, 6, 0):
+        codes <<= np.uint64(8 if k != 4 else 0)
+        codes |= before(k)
+    return codes
+
+
+def _short_codes(codes: np.ndarray) -> np.ndarray:
+    """The last two bytes before each code's byte, and the byte."""
+    last = (codes >> np.uint64(40)).astype(np.int64) * _GATHER & 0xFFFF
+    return last << 8 | (codes & np.uint64(255)).astype(np.int64)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order and how often each occurs; sorts ``values`` in place."""
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Keys in order, as differences."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(packed: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -61,19 +111,16 @@ def _choices(bytes_seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return zeros, ones
 
 
-class Estimates:
-    """Log block probability and next-bit probability of the KT estimator for each context and choice."""
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log block probability and next-bit probability of the KT estimator."""
+    block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return block, (ones + 0.5) / (zeros + ones + 1)
 
-    def __init__(self, bytes_seen: np.ndarray):
-        zeros, ones = _choices(bytes_seen)
-        half = _log_gamma(np.array([0.5]))[0]
-        self.block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - 2 * half
-        self.one = (ones + 0.5) / (zeros + ones + 1)
 
-    def mix(self, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weighted log probability, and the weight of stopping here, given that of all longer contexts."""
-        total = np.logaddexp(self.block, below) - np.log(2)
-        return total, np.exp(self.block - np.log(2) - total)
+def _mix(block: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted log probability, and the weight of stopping here, given that of all longer contexts."""
+    total = np.logaddexp(block, below) - np.log(2)
+    return total, np.exp(block - np.log(2) - total)
 
 
 def _sum_by(values: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
@@ -82,67 +129,84 @@ def _sum_by(values: np.ndarray, key: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def build_model(codes: np.ndarray, counts: np.ndarray, deep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Log10 probability of every byte after every context.
+def short_contexts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of a one at every choice after contexts of up to two bytes.
 
-    ``codes`` are four bytes as one number with their ``counts``; ``deep`` lists
-    the three-byte contexts with estimates of their own.  Codes after other
-    contexts need no first byte.  Returns the table, the deep contexts, the
-    two-byte contexts seen, and the row of the first of these: rows are deep
-    contexts, then two-byte contexts, then the 256 last bytes for unseen pairs.
+    ``codes`` are three bytes as one number with their ``counts``.  Returns the
+    two-byte contexts seen, and a table with a row for each of them, then one
+    for each of the 256 last bytes, for unseen pairs.
     """
-    deep, codes = np.sort(deep), codes.astype(np.int64)
-    pairs = np.unique(codes >> 8 & 0xFFFF)
-    pair_of = np.searchsorted(pairs, codes >> 8 & 0xFFFF)
-    place = np.searchsorted(deep, codes >> 8)
-    own = (place < len(deep)) & (np.append(deep, -1)[place] == codes >> 8)
-    leaves = np.zeros((len(deep) + len(pairs), 256))
-    np.add.at(leaves, (np.where(own, place, len(deep) + pair_of), codes & 255), counts)
-    parent = np.append(np.searchsorted(pairs, deep & 0xFFFF), np.arange(len(pairs))).astype(np.int64)
-    two = _sum_by(leaves, parent, len(pairs))
+    pairs, place = np.unique(codes >> 8, return_inverse=True)
+    two = np.zeros((len(pairs), 256))
+    np.add.at(two, (place, codes & 255), counts)
     one = _sum_by(two, pairs & 255, 256)
-    estimates = [Estimates(x) for x in (leaves, two, one, one.sum(0, keepdims=True))]
-    total, stop_two = estimates[1].mix(_sum_by(estimates[0].block, parent, len(pairs)))
-    total, stop_one = estimates[2].mix(_sum_by(total, pairs & 255, 256))
-    _, stop = estimates[3].mix(total.sum(0, keepdims=True))
-    after_two = stop_two[parent] * estimates[1].one[parent] + (1 - stop_two[parent]) * estimates[0].one
-    last = np.append(pairs[parent] & 255, np.arange(256))
-    after_one = np.concatenate([after_two, np.full((256, 256), 0.5)])
-    after_one = stop_one[last] * estimates[2].one[last] + (1 - stop_one[last]) * after_one
-    bit = stop * estimates[3].one + (1 - stop) * after_one
-    table, symbols = np.zeros(bit.shape), np.arange(256)
+    choices = [_choices(x) for x in (two, one, one.sum(0, keepdims=True))]
+    (block_two, one_two), (block_one, one_one), (block, bit) = (_estimate(*x) for x in choices)
+    total, stop_one = _mix(block_one, _sum_by(block_two, pairs & 255, 256))
+    _, stop = _mix(block, total.sum(0, keepdims=True))
+    last = np.append(pairs & 255, np.arange(256))
+    after_one = one_one[last]
+    after_one[:len(pairs)] = np.where(sum(choices[0]) > 0, stop_one[last[:len(pairs)]] * after_one[:len(pairs)]
+                                      + (1 - stop_one[last[:len(pairs)]]) * one_two, after_one[:len(pairs)])
+    return pairs, np.where(sum(choices[1])[last] > 0, stop * bit + (1 - stop) * after_one, bit).astype(np.float32)
+
+
+def code_scores(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Log10 probability of each code's byte after its context.
+
+    ``codes`` are distinct and in order, with their ``counts`` in training texts,
+    and hold all codes with the same last three bytes before theirs.  ``pairs``
+    and ``table`` come from ``short_contexts``.
+    """
+    keys, seen, up = [codes], [counts], []
+    for longer in (0xFF00, 0xFFFF00, 0xFFFFFF00):  # contexts of five, four and three bytes
+        shorter, place = np.unique(keys[0] & np.uint64(~longer & 0xFFFFFFFFFFFFFFFF), return_inverse=True)
+        keys.insert(0, shorter)
+        seen.insert(0, np.bincount(place, seen[0], len(shorter)))
+        up.insert(0, place)
+    short = _short_codes(keys[0])
+    row = np.searchsorted(pairs, short >> 8)
+    known = np.append(pairs, -1)[row] == short >> 8
+    row = np.where(known, row, len(pairs) + (short >> 8 & 255))
+    score = np.zeros(len(codes))
     for level in range(8):
-        node = (1 << level) | symbols >> (8 - level)
-        table += np.log10(np.where(symbols >> (7 - level) & 1, bit[:, node], 1 - bit[:, node]))
-    return table.astype(np.float32), deep.astype(np.int32), pairs.astype(np.int32), np.array(len(deep))
-
-
-class Model:
-    """Scores texts; rows of the table are found through one number per three-byte context."""
-
-    def __init__(self, table: np.ndarray, deep: np.ndarray, pairs: np.ndarray, first: np.ndarray):
-        row = np.tile(np.tile(np.arange(256, dtype=np.int32) + len(table) - 256, 256), (256, 1))
-        row[:, pairs] = np.arange(len(pairs), dtype=np.int32) + first
-        self.row = row.ravel()
-        self.row[deep] = np.arange(len(deep), dtype=np.int32)
-        self.table = table
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each text and its end."""
-        spaced, begin = _spaced(texts)
-        each = self.table[self.row[_contexts(spaced)], spaced[3:]].astype(np.float64)
-        total = np.concatenate([[0], np.cumsum(each)])
-        return total[begin[1:] - _GAP - 2] - total[begin[:-1] - 3]
-
-
-_LATEST: list = [None, None]
-
-
-def _model(shared: Broadcast) -> Model:
-    """The latest model, made once per Python worker."""
-    if _LATEST[0] is not shared.value:
-        _LATEST[:] = shared.value, Model(*shared.value)
-    return _LATEST[1]
+        nodes, below = [], None
+        for depth in range(3, -1, -1):
+            prefix = keys[depth] >> np.uint64(8 - level)
+            new = np.append(True, prefix[1:] != prefix[:-1])
+            first, node = np.flatnonzero(new), np.cumsum(new) - 1
+            times = np.add.reduceat(seen[depth], first)
+            ones = np.add.reduceat(seen[depth] * (keys[depth] >> np.uint64(7 - level) & np.uint64(1)), first)
+            total, one = _estimate(times - ones, ones)
+            stop = np.ones(len(first))
+            if below is not None:
+                parent = node[up[depth][nodes[0][0]]]
+                nodes[0] = (parent, *nodes[0][1:])
+                total, stop = _mix(total, np.bincount(parent, below, len(first)))
+            below = total
+            nodes.insert(0, (first, node, times > 0, one, stop))
+        first = nodes[0][0]
+        one = table[row[first], 1 << level | (short[first] & 255) >> (8 - level)].astype(np.float64)
+        times, ones = (np.add.reduceat(x, first) for x in (seen[0], seen[0] * (keys[0] >> np.uint64(7 - level) & np.uint64(1))))
+        _, stop = _mix((times - ones) * np.log1p(-one) + ones * np.log(one), below)
+        nodes[0] = (np.arange(len(first)), *nodes[0][1:])
+        chance, rest = np.zeros(len(first)), np.ones(len(first))
+        for parent, node, held, own, own_stop in nodes:
+            stop = np.where(held, stop[parent], 1)
+            chance, rest = chance[parent] + rest[parent] * stop * one[parent], rest[parent] * (1 - stop)
+            one, stop = own, own_stop
+        chance = (chance + rest * one)[node]
+        score += np.log10(np.where(codes >> np.uint64(7 - level) & np.uint64(1), chance, 1 - chance))
+    return score.astype(np.float32)
+
+
+def text_scores(texts: pa.Array, codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text and its end, from the scores of all its codes."""
+    spaced, begin = _spaced(texts)
+    found, place = np.unique(_codes(spaced), return_inverse=True)
+    each = scores[np.minimum(np.searchsorted(codes, found), len(codes) - 1)].astype(np.float64)[place]
+    total = np.concatenate([[0], np.cumsum(each)])
+    return total[begin[1:] - 2 * _GAP + 1] - total[begin[:-1] - _GAP]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,96 +217,132 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, place[codes] if len(codes) else np.zeros(0, np.int64), starts
 
 
+def _count_codes(texts: pa.Array, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of all texts and their ends, in order, with their counts in those not held out."""
+    parts = []
+    for kept in (~held, held):
+        spaced, begin = _spaced(texts.filter(pa.array(kept)))
+        codes = _codes(spaced)
+        scored = np.ones(len(codes), bool)
+        for k in range(1, _GAP):
+            scored[begin[1:] - 2 * _GAP + k] = False
+        parts.append(_distinct(codes[scored]))
+    (trained, times), (others, _) = parts
+    codes, _ = _distinct(np.concatenate([trained, others]))
+    counts = np.zeros(len(codes), np.uint32)
+    counts[np.searchsorted(codes, trained)] = times
+    return codes, counts
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the rows in blocks, with the word and context counts of each block's training texts."""
     for number, batch in enumerate(wd.slices(batches, "text", _BLOCK_BYTES)):
         hashes, place, starts = _word_hashes(batch["text"])
         held = batch["held_out"].to_numpy(zero_copy_only=False)
         counts = np.bincount(place, np.repeat(~held, np.diff(starts)), minlength=len(hashes)).astype(np.uint32)
-        spaced, begin = _spaced(batch["text"].filter(pa.array(~held)))
-        codes = _contexts(spaced) << 8 | spaced[3:] if len(begin) > 1 else np.zeros(0, np.uint32)
-        scored = np.ones(len(codes), bool)
-        for k in range(1, _GAP):
-            scored[begin[1:] - 3 - k] = False
-        codes, times = np.unique(codes[scored], return_counts=True)
+        codes, times = _count_codes(batch["text"], held)
+        short, place = np.unique(_short_codes(codes), return_inverse=True)
         columns = {
             "block": pa.array([TaskContext.get().partitionId() << 32 | number]),
             "doc_id": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "held_out": pa.array([held.tolist()], pa.list_(pa.bool_())),
             "text": pa.array([batch["text"].to_pylist()], pa.list_(pa.string())),
             "texts": pa.array([int((~held).sum())]), "trained": pa.array([int(counts.sum(dtype=np.int64))]),
-            "words": pa.array([hashes.tobytes()]), "counts": pa.array([counts.tobytes()]),
-            "codes": pa.array([codes.astype(np.uint32).tobytes()]), "times": pa.array([times.astype(np.uint32).tobytes()])}
+            "words": pa.array([_pack_keys(hashes)]), "counts": pa.array([_pack(counts)]),
+            "codes": pa.array([_pack_keys(codes)]), "times": pa.array([_pack(times)]),
+            "short": pa.array([short.astype(np.uint32).tobytes()]),
+            "short_times": pa.array([np.bincount(place, times, len(short)).astype(np.uint32).tobytes()])}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 _BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, text array<string>, texts long, trained long, "
-           "words binary, counts binary, codes binary, times binary")
+           "words binary, counts binary, codes binary, times binary, short binary, short_times binary")
 
 
 def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Context counts summed over a task's blocks."""
+    """Counts of short contexts summed over a task's blocks."""
     codes, times = np.zeros(0, np.uint32), np.zeros(0, np.int64)
     for batch in batches:
-        codes = np.concatenate([codes, *(np.frombuffer(c.as_buffer(), np.uint32) for c in batch["codes"])])
-        times = np.concatenate([times, *(np.frombuffer(c.as_buffer(), np.uint32) for c in batch["times"])])
+        codes = np.concatenate([codes, *(np.frombuffer(c.as_buffer(), np.uint32) for c in batch["short"])])
+        times = np.concatenate([times, *(np.frombuffer(c.as_buffer(), np.uint32) for c in batch["short_times"])])
         codes, place = np.unique(codes, return_inverse=True)
         times = np.bincount(place, times, minlength=len(codes)).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(times)], ["code", "n"])
 
 
-def train(blocks: DataFrame, work: Workspace) -> tuple:
-    """The byte model; what reaches the driver is bounded by the number of contexts, whatever the data."""
-    counted = work.store(blocks.select("codes", "times").mapInArrow(_add_codes, "code long, n long")
-                         .groupBy("code").agg(F.sum("n").alias("n")), "contexts")
-    deep = (counted.groupBy(F.expr("code >> 8").alias("deep")).agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "deep").limit(DEEP_CONTEXTS).select("deep"))
-    deep = work.store(deep, "deep")
-    marked = counted.join(F.broadcast(deep), F.expr("code >> 8 = deep"), "left")  # at most DEEP_CONTEXTS rows
-    first_kept = F.when(F.col("deep").isNotNull(), F.col("code")).otherwise(F.expr("code & 16777215 | 1099511627776"))
-    kept = marked.groupBy(first_kept.alias("code")).agg(F.sum("n").alias("n")).toArrow()
-    return build_model(kept["code"].to_numpy(), kept["n"].to_numpy(), deep.toArrow()["deep"].to_numpy())
+def train(blocks: DataFrame) -> tuple:
+    """Estimates for short contexts; at most 2 ** 24 counts reach the driver, whatever the data."""
+    counted = (blocks.select("short", "short_times").mapInArrow(_add_codes, "code long, n long")
+               .groupBy("code").agg(F.sum("n").alias("n")).where("n > 0").toArrow())
+    return short_contexts(counted["code"].to_numpy(), counted["n"].to_numpy())
 
 
 def _deal(buckets: int):
+    """Cut each block's keys, the second column, and their counts into ranges of keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words, counts in zip(batch["block"].to_pylist(), batch["words"], batch["counts"], strict=True):
-                words, counts = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32)
-                cuts = np.searchsorted(((words >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            for block, keys, counts in zip(batch[0].to_pylist(), batch[1], batch[2], strict=True):
+                keys, counts = _unpack_keys(keys), _unpack(counts, np.uint32)
+                cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+                pieces = [slice(i, j) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(buckets), pa.int32()), pa.array([block] * buckets, pa.int64()),
-                     *(pa.array([x[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (words, counts))],
-                    ["bucket", "block", "words", "counts"])
+                     pa.array([_pack_keys(keys[x]) for x in pieces], pa.binary()), pa.array([_pack(counts[x]) for x in pieces], pa.binary())],
+                    ["bucket", "block", "keys", "counts"])
     return run
 
 
+def _dealt(blocks: DataFrame, keys: str, counts: str) -> GroupedData:
+    size = blocks.agg(F.sum(F.octet_length(keys)).alias("bytes")).first().bytes or 0
+    return blocks.select("block", keys, counts).mapInArrow(
+        _deal(1 + size // 8 // KEYS_PER_BUCKET), "bucket int, block long, keys binary, counts binary").groupBy("bucket")
+
+
+def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys of a bucket, their summed counts, the place of each block's keys there, and where to cut these."""
+    keys = [_unpack_keys(k) for k in table["keys"]]
+    counts = np.concatenate([_unpack(c, np.uint32) for c in table["counts"]])
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, counts, len(found)), place, np.cumsum([len(k) for k in keys])[:-1]
+
+
 def _total(table: pa.Table) -> pa.Table:
     """The training count of each word of a bucket, given back to every block that has the word."""
-    words = [np.frombuffer(w.as_buffer(), np.uint64) for w in table["words"]]
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in table["counts"]])
-    _, place = np.unique(np.concatenate(words), return_inverse=True)
-    total = np.bincount(place, counts).astype(np.uint64)
-    back = np.split(total[place] if len(place) else total, np.cumsum([len(w) for w in words])[:-1])
+    _, total, place, cuts = _summed(table)
     known = np.zeros(table.num_rows, np.int64)
     known[0] = int((total > 0).sum())
-    return pa.table({"bucket": table["bucket"], "block": table["block"], "totals": pa.array([b.tobytes() for b in back], pa.binary()), "known": known})
+    back = [b.tobytes() for b in np.split(total.astype(np.uint64)[place], cuts)]
+    return pa.table({"bucket": table["bucket"], "block": table["block"], "totals": pa.array(back, pa.binary()), "known": known})
+
+
+def _predict(model: Broadcast):
+    """The score of each code of a bucket, given back to every block that has the code."""
+    def run(table: pa.Table) -> pa.Table:
+        codes, total, place, cuts = _summed(table)
+        scores = code_scores(codes, total, *model.value) if len(codes) else np.zeros(0, np.float32)
+        back = [_pack(b) for b in np.split(scores[place], cuts)]
+        return pa.table({"bucket": pc.subtract(-1, table["bucket"]).cast(pa.int32()), "block": table["block"], "totals": pa.array(back, pa.binary())})
+    return run
 
 
 _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
            "score double, bits_per_byte double")
 
 
-def _score(model: Broadcast, tokens: int, kinds: int, texts: int):
-    def run(block: pa.Table, totals: pa.Table) -> pa.Table:
-        order = np.argsort(totals["bucket"].to_numpy())
-        count = np.concatenate([np.frombuffer(totals["totals"][int(i)].as_buffer(), np.uint64) for i in order])
+def _score(tokens: int, kinds: int, texts: int):
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        bucket = found["bucket"].to_numpy()  # words from 0 up, codes from -1 down
+        order = np.argsort(np.abs(bucket + 0.5), kind="stable")
+        count = np.concatenate([np.frombuffer(found["totals"][int(i)].as_buffer(), np.uint64) for i in order if bucket[i] >= 0])
+        scores = np.concatenate([_unpack(found["totals"][int(i)], np.float32) for i in order if bucket[i] < 0])
+        codes = _unpack_keys(block["codes"][0])
         column = {name: block[name].combine_chunks().flatten() for name in ("doc_id", "held_out", "text")}
         _, place, starts = _word_hashes(column["text"])
         seen = count[place] if len(place) else np.zeros(0)
         end = np.log10((texts + 1) / (tokens + kinds + 1))
         base = wd.sums_between(np.log10((seen + 1) / (tokens + kinds + 1)), starts) + end
-        score = _model(model).score(column["text"])
+        texts_of = pa.RecordBatch.from_arrays([column["text"]], ["text"])
+        score = np.concatenate([text_scores(part["text"], codes, scores) for part in wd.slices([texts_of], "text")])
         size = np.diff(wd.text_buffers(column["text"])[1]) + 1
         return pa.table({
             "doc_id": column["doc_id"], "held_out": column["held_out"], "n_tokens": np.diff(starts) + 1,
@@ -267,18 +367,17 @@ def score_texts(docs: DataFrame, work: Workspace, held_out: str) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     blocks = work.store(rows.mapInArrow(_read_blocks, _BLOCKS), "blocks")
-    model = docs.sparkSession.sparkContext.broadcast(train(blocks, work))
-    size = blocks.agg(F.sum("texts").alias("texts"), F.sum(F.octet_length("words")).alias("bytes"),
-                      F.sum("trained").alias("words")).first()
-    totals = work.store(blocks.select("block", "words", "counts").mapInArrow(
-        _deal(1 + (size.bytes or 0) // 8 // WORDS_PER_BUCKET), "bucket int, block long, words binary, counts binary")
-        .groupBy("bucket").applyInArrow(_total, "bucket int, block long, totals binary, known long"), "totals")
+    model = docs.sparkSession.sparkContext.broadcast(train(blocks))
+    size = blocks.agg(F.sum("texts").alias("texts"), F.sum("trained").alias("words")).first()
+    totals = work.store(_dealt(blocks, "words", "counts").applyInArrow(
+        _total, "bucket int, block long, totals binary, known long"), "totals")
+    scores = _dealt(blocks, "codes", "times").applyInArrow(_predict(model), "bucket int, block long, totals binary")
     texts = size.texts or 0
     kinds = (totals.agg(F.sum("known")).first()[0] or 0) + (texts > 0)
     words = size.words or 0
-    return (blocks.select("block", "doc_id", "held_out", "text").groupBy("block")
-            .cogroup(totals.select("block", "bucket", "totals").groupBy("block"))
-            .applyInArrow(_score(model, words + texts, kinds, texts), _SCORES))
+    return (blocks.select("block", "doc_id", "held_out", "text", "codes").groupBy("block")
+            .cogroup(totals.select("bucket", "block", "totals").union(scores).groupBy("block"))
+            .applyInArrow(_score(words + texts, kinds, texts), _SCORES))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,14 +134,30 @@ def test_word_scores_equal_plain_python(spark, odd_docs, no_docs):
 
 
 def test_byte_probabilities_sum_to_one_and_follow_the_training_texts():
-    text = np.frombuffer(b"\0\0\0" + b"abcabd" * 50 + b"\0", np.uint8).astype(np.int64)
-    codes, counts = np.unique(text[:-3] << 24 | text[1:-2] << 16 | text[2:-1] << 8 | text[3:], return_counts=True)
-    model = context_tree.Model(*context_tree.build_model(codes, counts, np.unique(codes >> 8)[:4]))
-    assert np.allclose((10.0 ** model.table).sum(1), 1, atol=1e-4)
-    alike, other, empty = model.score(pa.array(["abcabdabc", "cbacbacba", None]))
+    texts = pa.array(["abcabd" * 50, "xyzxyw" * 20, "abcabdabc", "cbacbacba", None])
+    held = np.array([False, False, True, True, True])
+    codes, counts = context_tree._count_codes(texts, held)
+    trained = counts > 0
+    short, place = np.unique(context_tree._short_codes(codes[trained]), return_inverse=True)
+    model = context_tree.short_contexts(short, np.bincount(place, counts[trained]))
+    every = np.unique((codes & np.uint64(0xFFFFFFFFFFFFFF00))[:, None] | np.arange(256, dtype=np.uint64))
+    seen = np.zeros(len(every))
+    seen[np.searchsorted(every, codes)] = counts
+    scores = context_tree.code_scores(every, seen, *model)
+    assert np.allclose((10.0 ** scores).reshape(-1, 256).sum(1), 1, atol=1e-4)
+    alike, other, empty = context_tree.text_scores(texts[2:], every, scores)
     assert alike > other + 3 and empty < 0
 
 
+def test_bytes_are_predicted_from_six_bytes_of_context(spark):
+    """Made-up texts in which only the sixth last byte tells the next one."""
+    rng = np.random.default_rng(3)
+    text = lambda: "".join(f"{c}-----{c}" for c in rng.choice(list("abcdefgh"), 400))
+    docs = spark.createDataFrame([(i, text()) for i in range(20)], "doc_id long, text string")
+    scores = context_tree.score_texts(docs, Workspace(spark, "test"), "doc_id >= 15").where("held_out").collect()
+    assert len(scores) == 5 and all(r.bits_per_byte < 3.3 / 7 for r in scores)  # three bits for each first letter
+
+
 @pytest.mark.parametrize(("text", "labels"), [
     ("Licensed under the Apache License, Version 2.0", ["apache-2.0"]),
     ("SPDX-License-Identifier: MIT", ["mit"]),
