@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
 from sentiflow.llm.components import connected_components
-from sentiflow.llm.storage import Workspace, read, without
+from sentiflow.llm.storage import Workspace, read, row_key, without
 
 #: Sizes of sets are put in classes that grow by this factor; each class has its own fragments.
 CLASS_GROWTH = 1.5
@@ -333,6 +333,11 @@ def ngram_links(docs: DataFrame, work: Workspace, size: int = 5, percent: int =
     Rows with equal sets, repeated rows included, count as linked copies and
     are compared once.  A row without ``doc_id`` takes part and never names a group.
     """
+    return _linked_rows(docs, work, size, percent).drop("text_key", "root")
+
+
+def _linked_rows(docs: DataFrame, work: Workspace, size: int, percent: int) -> DataFrame:
+    """The result of ``ngram_links`` with the hash of each row's text and the number of its group."""
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(rows, size))
     sketches = work.store(rows.mapInArrow(
@@ -381,9 +386,9 @@ def ngram_links(docs: DataFrame, work: Workspace, size: int = 5, percent: int =
              .withColumn("root", F.coalesce("root", "set_id")))
     first = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = (named.join(first, "root").join(counted, "set_id", "left")
-             .select("set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+             .select("set_id", "root", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return sketches.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_key", "root", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(F.col("n_shingles") > 0, F.col("n_links")).otherwise(F.lit(0)).alias("n_links"))
 
@@ -394,11 +399,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, work: Workspace, size: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the row with the smallest ``doc_id`` of every group of linked documents.
+    """Keep one row of every group of linked documents, with all columns of ``docs``.
 
-    All columns of ``docs`` are returned.  Rows without ``doc_id`` can't be
-    matched to their group and stay, and so do repeated rows under the kept id.
+    It is the one with the smallest ``doc_id``; a row without one is kept only
+    if the whole group has none.  Of rows with equal ``doc_id`` and text, one stays.
     """
-    groups = ngram_links(docs, work, size, percent)
-    dropped = work.store(groups.where("component_id < doc_id").select("doc_id"), "dropped")
-    return without(docs, dropped)
+    rows = work.store(_linked_rows(docs, work, size, percent).select(
+        row_key(F.col("text_key")).alias("row_key"), F.when(F.col("n_shingles") > 0, F.col("root")).alias("root"),
+        F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key").alias("rank")), "rows")
+    first = rows.where("root is not null").groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = work.store(rows.join(first, "root").where("rank != first").select("row_key").distinct(), "dropped")
+    kept = without(docs, F.xxhash64("text"), dropped)
+    repeated = work.store(rows.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    key = row_key(F.xxhash64("text"))
+    again = kept.join(repeated, key == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, F.xxhash64("text"), repeated).union(again)

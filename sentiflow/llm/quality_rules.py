@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentiflow.llm.storage import Workspace, read, without
+from sentiflow.llm.storage import Workspace, read, row_key, without
 
 _SPACE = " \t\n\x0b\f\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -93,16 +93,25 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     found = _let(words, lambda w: F.struct(F.size(w).alias("n_words"), _repeat_words(w).alias("n_repeat_words")))
     line_counts = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), F.size(F.array_distinct(x)).alias("kinds")))
     counted = docs.select(
-        "doc_id", "stratum", found.alias("words"), line_counts.alias("lines"),
+        "doc_id", "stratum", *(c for c in docs.columns if c == "row_key"), found.alias("words"), line_counts.alias("lines"),
         _without(text, _SPACE).alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).alias("n_symbols"),
         (F.length(text) - _without(text, _CAPITALS)).alias("n_capitals"))
-    return counted.select("doc_id", "stratum", *(F.expr(e).cast("long").alias(n) for n, e in {
+    return counted.select("doc_id", "stratum", *(c for c in docs.columns if c == "row_key"), *(F.expr(e).cast("long").alias(n) for n, e in {
         "n_words": "words.n_words", "word_chars": "word_chars", "n_symbols": "n_symbols", "n_capitals": "n_capitals",
         "n_lines": "lines.n_lines", "n_dup_lines": "lines.n_lines - lines.kinds",
         "n_repeat_words": "words.n_repeat_words"}.items()))
 
 
+def _stratum(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _text_key(stratum: str) -> Column:
+    """Hash of all that a row's verdict depends on."""
+    return F.xxhash64("text", _stratum(stratum))
+
+
 def _log_binomial_tail(k: Column, n: Column, share: float) -> Column:
     """Logarithm of the chance of at most ``k`` rejections among ``n`` if each has probability ``share``."""
     odds, first = F.lit(share / (1 - share)), n * F.log(F.lit(1 - share))
@@ -158,8 +167,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame, work: Workspace, stratum
     of them in repeated windows) and ``kept``.  Without labels only the base
     rules reject.
     """
+    return _judge(docs, labels, work, stratum, risk).drop("row_key")
+
+
+def _judge(docs: DataFrame, labels: DataFrame, work: Workspace, stratum: str, risk: Risk | None) -> DataFrame:
+    """The result of ``judge_documents`` with the key of each row."""
     risk = risk or Risk()
-    measured = work.store(measure_texts(docs.select("doc_id", "text", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"))), "measured")
+    measured = work.store(measure_texts(docs.select(
+        "doc_id", "text", _stratum(stratum).alias("stratum"), row_key(_text_key(stratum)).alias("row_key"))), "measured")
     good = labels.where("quality = 1")
     cutoffs = work.store(certified_cutoffs(measured, good, risk), "cutoffs")
     limits = [F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in MEASURES]
@@ -169,14 +184,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame, work: Workspace, stratum
     above = [F.coalesce(F.expr(e) > F.coalesce("own", "common")[rule], F.lit(False)) for rule, e in MEASURES.items()]
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return (measured.join(own, "stratum", "left").join(F.broadcast(common))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            .select("row_key", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & ~F.greatest(*above)).alias("kept")))
 
 
 def keep_passing(docs: DataFrame, labels: DataFrame, work: Workspace, stratum: str = "lang", risk: Risk | None = None) -> DataFrame:
-    """The rows of ``docs``, with all columns, that pass the quality rules; rows without ``doc_id`` stay."""
-    rejected = judge_documents(docs, labels, work, stratum, risk).where("not kept and doc_id is not null")
-    return without(docs, work.store(rejected.select("doc_id").distinct(), "rejected"))
+    """The rows of ``docs``, with all columns, that pass the quality rules, each judged by its own text."""
+    rejected = _judge(docs, labels, work, stratum, risk).where("not kept")
+    return without(docs, _text_key(stratum), work.store(rejected.select("row_key").distinct(), "rejected"))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.session import new_run_dir
@@ -34,11 +34,16 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-#: Rows of one id each up to which a list of ids is sent to every executor.
-BROADCAST_IDS = 2_000_000
+#: Row keys up to which a list of them is sent to every executor.
+BROADCAST_KEYS = 2_000_000
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in the stored table ``ids``; rows without one stay."""
-    few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti")
+def row_key(text_key: Column) -> Column:
+    """One number for a row's ``doc_id``, which may be null, and the hash of its text."""
+    return F.xxhash64("doc_id", text_key)
+
+
+def without(docs: DataFrame, text_key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key isn't in the column ``row_key`` of the stored table ``keys``."""
+    few = keys.count() <= BROADCAST_KEYS
+    return docs.join(F.broadcast(keys) if few else keys, row_key(text_key) == keys["row_key"], "left_anti")

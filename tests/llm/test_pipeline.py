@@ -6,6 +6,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from sentiflow.llm import ngram_join, quality_rules
+from sentiflow.llm.storage import Workspace
 
 ITEM = "Which of the seven rivers that cross the old province reaches the northern sea before the first snow falls?"
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score double, keys string"
@@ -52,13 +54,25 @@ def test_every_stage_drops_what_it_should_and_nothing_else(spark, tables):
     quality, rules, copies, leaks = dropped
     assert set(range(120, 180)) <= quality and not quality & {*range(120), 200, 201, 202, 205, 207, None}
     assert (quality | rules) - set(range(120, 180)) == {203, 204}
-    assert copies == {200, 201} and leaks == {202}
+    assert copies == {200, 201, 207} and leaks == {202}
 
     packed = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert ids == {*range(120), 205, 207, None}
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    """Rows without an id, and good and bad rows under one id."""
+    a, b, short = prose(1), prose(2), "too short"
+    docs = spark.createDataFrame([(1, a), (1, short), (None, a), (None, short), (None, b), (2, b), (2, b), (2, a), (None, prose(3))],
+                                 "doc_id long, text string").selectExpr("*", "'en' as lang")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    rows = lambda d: collections.Counter((r.doc_id, r.text) for r in d.collect())
+    passing = quality_rules.keep_passing(docs, labels, Workspace(spark, "test"))
+    assert rows(passing) == rows(docs.where(f"text != '{short}'"))
+    assert rows(ngram_join.keep_one_per_group(passing, Workspace(spark, "test"))) == {(1, a): 1, (2, b): 1, (None, prose(3)): 1}
+
+
 def test_empty_tables_give_no_sequences(spark, tables):
     frames, folder = tables
     assert corpus_pipeline.run(spark, write({n: f.limit(0) for n, f in frames.items()}, folder)).count() == 0
