@@ -5,7 +5,10 @@ cut into fragments.  Two documents with a Jaccard similarity of t differ in at
 most ``D = (1 - t) / (1 + t)`` times the size of both sets, so they differ in at
 most D fragments.  Each document shows the content of its first D + 1 fragments
 in an order that puts telling fragments first; similar documents then have one
-in common, and others are not compared.  Two further steps use the fragments:
+in common, and others are not compared.  Near copies have many fragments in
+common and would meet at each, so candidates are found in two turns: sets first
+meet at a few of their fragments, which finds most groups, and then at all, where
+only sets of different groups count.  Two further steps use the fragments:
 
 - the numbers of n-grams per fragment bound the overlap of a pair from above;
 - the overlap itself is counted fragment by fragment and summed per pair.
@@ -31,6 +34,8 @@ from sentiflow.llm.storage import Workspace, read, row_key, without
 
 #: Sizes of sets are put in classes that grow by this factor; each class has its own fragments.
 CLASS_GROWTH = 1.5
+#: Fragments of each set that it shows in the first turn.
+FIRST_KEYS = 16
 #: Fragment keys compared in one task.
 KEYS_PER_BUCKET = 1_000_000
 #: Sets showing the same fragment up to which all their pairs are listed; larger groups stay together unlisted.
@@ -41,7 +46,7 @@ SAMPLED_DOCUMENTS, FREQUENT_IN = 10_000, 3
 FREQUENT_BITS = 22
 #: Sets and n-grams whose overlaps are counted in one task; larger clusters are cut into blocks.
 SETS_PER_BLOCK = 1024
-NGRAMS_PER_BLOCK = 2_000_000
+NGRAMS_PER_BLOCK = 1_000_000
 #: Rows (of under 100 bytes) up to which the list of texts to read again is sent to every executor.
 BROADCAST_ROWS = 500_000
 #: n-grams of the global order whose overlaps are counted at once.
@@ -80,6 +85,11 @@ def _class_start(k: int) -> int:
     return math.ceil(CLASS_GROWTH ** k)
 
 
+def _set_id(grams: np.ndarray) -> int:
+    """One number for all sets with these n-grams."""
+    return int(wd.mix(wd.mix(grams + _U(7)).sum(keepdims=True) + _U(len(grams))).view(np.int64)[0])
+
+
 def fragment_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Keys for the contents of a set's first fragments; similar sets have a key in common.
 
@@ -121,13 +131,13 @@ def least_difference(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.abs(a.reshape(len(b), -1).sum(1, dtype=np.int64) - b).sum())
 
 
-def _frequent(size: int):
-    def run(table: pa.Table) -> pa.Table:
-        sets = {g.tobytes(): g for batch in wd.slices(table.to_batches(), "text") for g in ngram_sets(batch["text"], size)}
-        grams, count = np.unique(np.concatenate([np.zeros(0, _U), *sets.values()]), return_counts=True)
-        flags = np.zeros(1 << FREQUENT_BITS, bool)
-        flags[grams[count >= FREQUENT_IN] >> _U(64 - FREQUENT_BITS)] = True
-        return pa.table({"flags": [np.packbits(flags).tobytes()]})
+def _leading_bits(size: int):
+    """The leading bits of the n-grams of each set, sets with equal n-grams under one number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in wd.slices(batches, "text"):
+            bits = {_set_id(g): np.unique(g >> _U(64 - FREQUENT_BITS)) for g in ngram_sets(batch["text"], size)}
+            owner = np.repeat(np.fromiter(bits, np.int64, len(bits)), [len(b) for b in bits.values()])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(list(bits.values())).astype(np.int32))], ["set_id", "bits"])
     return run
 
 
@@ -137,10 +147,11 @@ def frequent_ngrams(rows: DataFrame, size: int) -> np.ndarray:
     The sample decides only in which order fragments are shown, never what links.
     """
     step = 1 + rows.count() // SAMPLED_DOCUMENTS
-    sample = rows.where(F.expr(f"pmod(xxhash64(coalesce(doc_id, text_key)), {step}) = 0")).select("text", F.lit(True).alias("all"))
-    found = sample.groupBy("all").applyInArrow(_frequent(size), "flags binary").first()
-    flags = np.frombuffer(found.flags, np.uint8) if found else np.zeros(1 << FREQUENT_BITS - 3, np.uint8)
-    return np.unpackbits(flags).astype(bool)
+    sample = rows.where(F.expr(f"pmod(xxhash64(coalesce(doc_id, text_key)), {step}) = 0")).select("text")
+    held = sample.mapInArrow(_leading_bits(size), "set_id long, bits int").distinct().groupBy("bits").count()
+    flags = np.zeros(1 << FREQUENT_BITS, bool)
+    flags[held.where(F.col("count") >= FREQUENT_IN).select("bits").toArrow()["bits"].to_numpy()] = True
+    return flags
 
 
 def _sketch(size: int, percent: int, frequent: Broadcast):
@@ -148,11 +159,11 @@ def _sketch(size: int, percent: int, frequent: Broadcast):
         for batch in wd.slices(batches, "text"):
             counts, ids, keys, spreads, seen = [], [], [], [], set()
             for grams in ngram_sets(batch["text"], size):
-                set_id = int(wd.mix(wd.mix(grams + _U(7)).sum(keepdims=True) + _U(len(grams))).view(np.int64)[0])
+                set_id = _set_id(grams)
                 new = len(grams) > 0 and set_id not in seen
                 counts.append(len(grams))
                 ids.append(set_id)
-                keys.append(fragment_keys(grams, percent, frequent.value).tobytes() if new else None)
+                keys.append(np.sort(fragment_keys(grams, percent, frequent.value)).tobytes() if new else None)
                 spreads.append(spread(grams).tobytes() if new else None)
                 seen.add(set_id)
             yield pa.RecordBatch.from_arrays(
@@ -171,7 +182,7 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _deal(buckets: int):
-    """Send every key with its owner to the key's bucket.
+    """Send every key with its owner, and the owner's group so far, to the key's bucket.
 
     Of more than ``LISTED_GROUP`` owners of a key in one run of rows, only the
     first goes on, marked in the last bit of its place; ties hold the others to it.
@@ -184,7 +195,7 @@ def _deal(buckets: int):
             lengths = np.array([len(k.as_buffer()) // 8 for k in held["keys"]])
             keys = np.frombuffer(b"".join(k.as_buffer() for k in held["keys"]), _U)
             place = np.repeat(np.arange(len(held), dtype=np.uint32), lengths)
-            owners, sizes = held["set_id"].to_numpy(), held["n_shingles"].to_numpy()
+            owners, groups, sizes = (held[c].to_numpy() for c in ("set_id", "root", "n_shingles"))
             order = np.argsort(keys, kind="stable")
             keys, place = keys[order], place[order]
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -192,28 +203,30 @@ def _deal(buckets: int):
             crowded = np.repeat(group > LISTED_GROUP, group)
             centre = np.repeat(place[first], group)
             tied = crowded & (place != centre)
-            a, b = _distinct_pairs(owners[place[tied]], owners[centre[tied]])
+            apart = tied & (groups[place] != groups[centre])
+            a, b = _distinct_pairs(owners[place[apart]], owners[centre[apart]])
             keys, place, crowded = keys[~tied], place[~tied], crowded[~tied].astype(np.uint32)
             bucket = ((keys >> _U(32)) * _U(buckets)) >> _U(32)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=_U))
-            rows = [(-1 - int(a[0]) % buckets, a.tobytes(), None, b.tobytes(), None)] if len(a) else []
+            rows = [(-1 - int(a[0]) % buckets, a.tobytes(), None, b.tobytes(), None, None)] if len(a) else []
             for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if j > i:
                     own, new = np.unique(place[i:j], return_inverse=True)
                     places = new.astype(np.uint32) * np.uint32(2) + crowded[i:j]
                     rows.append((k, keys[i:j].tobytes(), places.tobytes(), owners[own].tobytes(),
-                                 sizes[own].astype(np.uint32).tobytes()))
+                                 (groups[own] ^ owners[own]).tobytes(), sizes[own].astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
-                ["bucket", "keys", "places", "owners", "sizes"])
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 5), strict=True)],
+                ["bucket", "keys", "places", "owners", "groups", "sizes"])
     return run
 
 
-_KEYED = "bucket int, keys binary, places binary, owners binary, sizes binary"
+# Zero bytes stand for the groups of owners that are alone in theirs, which takes no room in compressed files.
+_KEYED = "bucket int, keys binary, places binary, owners binary, groups binary, sizes binary"
 
 
 def _meet(percent: int):
-    """Pairs of sets that show the same fragment; ``sure`` ones tie a large group together."""
+    """Pairs of sets of different groups that show the same fragment; ``sure`` ones tie a large group together."""
     def run(table: pa.Table) -> pa.Table:
         owners = [np.frombuffer(k.as_buffer(), np.int64) for k in table["owners"]]
         if table["bucket"][0].as_py() < 0:
@@ -225,20 +238,23 @@ def _meet(percent: int):
         marked = np.concatenate(places) % 2 == 1
         place = np.concatenate([p // 2 + n for p, n in zip(places, before[:-1], strict=True)])
         owners = np.concatenate(owners)
+        groups = np.frombuffer(b"".join(g.as_buffer() for g in table["groups"]), np.int64) ^ owners
         sizes = np.frombuffer(b"".join(k.as_buffer() for k in table["sizes"]), np.uint32).astype(np.int64)
         order = np.argsort(keys, kind="stable")
         keys, place = keys[order], place[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         group = np.diff(first, append=len(keys))
         crowded = np.repeat((group > LISTED_GROUP) | np.logical_or.reduceat(marked[order], first), group)
-        tied = _distinct_pairs(owners[place[crowded]], owners[np.repeat(place[first], group)[crowded]])
+        centre = np.repeat(place[first], group)
+        apart = crowded & (groups[place] != groups[centre])
+        tied = _distinct_pairs(owners[place[apart]], owners[centre[apart]])
         left, right = [tied[0][:0]], [tied[0][:0]]
         for gap in range(1, LISTED_GROUP):
             start = np.flatnonzero((keys[gap:] == keys[:-gap]) & ~crowded[gap:]) if gap < len(keys) else []
             if not len(start):
                 break
             i, j = place[start], place[start + gap]
-            near = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])
+            near = (100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])) & (groups[i] != groups[j])
             i, j = owners[i[near]], owners[j[near]]
             left.append(np.minimum(i, j))
             right.append(np.maximum(i, j))
@@ -259,6 +275,18 @@ def _can_link(percent: int):
     return run
 
 
+def _candidates(shown: DataFrame, spreads: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs ``a, b`` of sets that may link, of those that ``shown`` (``set_id, root, n_shingles, keys``) has in different groups."""
+    total = shown.agg(F.sum(F.octet_length("keys")).alias("n")).first().n or 0
+    pairs = work.store(shown.mapInArrow(_deal(1 + total // 8 // KEYS_PER_BUCKET), _KEYED)
+                       .groupBy("bucket").applyInArrow(_meet(percent), "a long, b long, sure boolean"), "pairs")
+    likely = pairs.where("not sure").select("a", "b").distinct()
+    for end in ("a", "b"):
+        likely = likely.join(spreads.select(*(F.col(c).alias(n) for c, n in (
+            ("set_id", end), ("spread", f"spread_{end}"), ("size", f"size_{end}")))), end)
+    return likely.mapInArrow(_can_link(percent), "a long, b long").union(pairs.where("sure").select("a", "b"))
+
+
 def _read_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wd.slices(batches, "text"):
@@ -345,18 +373,15 @@ def _linked_rows(docs: DataFrame, work: Workspace, size: int, percent: int) -> D
         "doc_id long, text_key long, n_shingles long, set_id long, keys binary, spread binary"), "sketches")
     filled = sketches.where("n_shingles > 0")
 
-    total = filled.agg(F.sum(F.octet_length("keys")).alias("n")).first().n or 0
-    buckets = 1 + total // 8 // KEYS_PER_BUCKET
-    pairs = work.store(filled.select("set_id", "n_shingles", "keys").mapInArrow(_deal(buckets), _KEYED)
-                       .groupBy("bucket").applyInArrow(_meet(percent), "a long, b long, sure boolean"), "pairs")
     spreads = filled.where("spread is not null").groupBy("set_id").agg(
         F.first("spread").alias("spread"), F.first("n_shingles").alias("size"))
-    likely = pairs.where("not sure").select("a", "b").distinct()
-    for end in ("a", "b"):
-        likely = likely.join(spreads.select(*(F.col(c).alias(n) for c, n in (
-            ("set_id", end), ("spread", f"spread_{end}"), ("size", f"size_{end}")))), end)
-    likely = likely.mapInArrow(_can_link(percent), "a long, b long")
-    roots = connected_components(likely.union(pairs.where("sure").select("a", "b")), work)
+    keyed = filled.where("keys is not null").select("set_id", "n_shingles", "keys")
+    first_keys = keyed.withColumns({"root": F.col("set_id"), "keys": F.substring("keys", 1, 8 * FIRST_KEYS)})
+    found = connected_components(_candidates(first_keys, spreads, percent, work), work)
+    few = found.count() <= BROADCAST_ROWS
+    grouped = keyed.join(F.broadcast(found) if few else found, F.col("set_id") == F.col("node"), "left").select(
+        "set_id", F.coalesce("root", "set_id").alias("root"), "n_shingles", "keys")
+    roots = connected_components(_candidates(grouped, spreads, percent, work).union(found), work)
     clusters = work.store(roots.union(roots.select("root", "root").distinct()), "clusters")
 
     sets = filled.groupBy("set_id").agg(
