@@ -19,17 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
+from sentiflow.llm.memory import lean
 from sentiflow.llm.storage import Workspace, read
 
 #: Distinct words or contexts of all blocks whose counts are summed in one task.
-KEYS_PER_BUCKET = 2_000_000
-_BLOCK_BYTES = 8 << 20
+KEYS_PER_BUCKET = 600_000
+#: Bytes of text in a block, and how many of them are looked at together.
+BLOCK_BYTES, WINDOW = 8 << 20, 1 << 20
 _GAP = 6  # the longest context; zero bytes after each text: its end, and clean contexts for the next one
 
 _SPREAD = 0x9E3779  # odd, so that products modulo 2 ** 24 can be undone
@@ -76,12 +79,12 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The first byte of every value, then the second and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed: the first byte of every value, then the second and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.Scalar, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -200,13 +203,23 @@ def code_scores(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, table:
     return score.astype(np.float32)
 
 
+def _windows(spaced: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The codes of all texts, some at a time, with the number of codes before them."""
+    for low in range(0, len(spaced) - _GAP, WINDOW):
+        yield low, _codes(spaced[low:low + WINDOW + _GAP])
+
+
 def text_scores(texts: pa.Array, codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
     """Log10 probability of each text and its end, from the scores of all its codes."""
     spaced, begin = _spaced(texts)
-    found, place = np.unique(_codes(spaced), return_inverse=True)
-    each = scores[np.minimum(np.searchsorted(codes, found), len(codes) - 1)].astype(np.float64)[place]
-    total = np.concatenate([[0], np.cumsum(each)])
-    return total[begin[1:] - 2 * _GAP + 1] - total[begin[:-1] - _GAP]
+    first, end, score = begin[:-1] - _GAP, begin[1:] - 2 * _GAP + 1, np.zeros(len(texts))
+    for low, window in _windows(spaced):
+        found, place = np.unique(window, return_inverse=True)
+        each = scores[np.minimum(np.searchsorted(codes, found), len(codes) - 1)].astype(np.float64)[place]
+        total = np.concatenate([[0], np.cumsum(each)])
+        inside = lambda at: np.clip(at - low, 0, len(window))
+        score += total[inside(end)] - total[inside(first)]
+    return score
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -219,24 +232,27 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count_codes(texts: pa.Array, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes of all texts and their ends, in order, with their counts in those not held out."""
-    parts = []
-    for kept in (~held, held):
-        spaced, begin = _spaced(texts.filter(pa.array(kept)))
-        codes = _codes(spaced)
-        scored = np.ones(len(codes), bool)
-        for k in range(1, _GAP):
-            scored[begin[1:] - 2 * _GAP + k] = False
-        parts.append(_distinct(codes[scored]))
-    (trained, times), (others, _) = parts
-    codes, _ = _distinct(np.concatenate([trained, others]))
-    counts = np.zeros(len(codes), np.uint32)
-    counts[np.searchsorted(codes, trained)] = times
-    return codes, counts
+    spaced, begin = _spaced(texts)
+    times = np.repeat(np.where(held, 0, 1).astype(np.int8), np.diff(begin))
+    for k in range(1, _GAP):
+        times[begin[1:] - 2 * _GAP + k] = -1  # the gap after a text's end
+    codes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for low, window in _windows(spaced):
+        for kind in (0, 1):
+            found, seen = _distinct(window[times[low:low + WINDOW] == kind])
+            codes.append(found)
+            counts.append(seen * kind)
+    codes, counts = np.concatenate(codes), np.concatenate(counts)
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    return codes[first], np.add.reduceat(counts, first).astype(np.uint32) if len(first) else counts.astype(np.uint32)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the rows in blocks, with the word and context counts of each block's training texts."""
-    for number, batch in enumerate(wd.slices(batches, "text", _BLOCK_BYTES)):
+    for number, batch in enumerate(wd.slices(batches, "text", BLOCK_BYTES)):
+        data, bounds = wd.text_buffers(batch["text"])
         hashes, place, starts = _word_hashes(batch["text"])
         held = batch["held_out"].to_numpy(zero_copy_only=False)
         counts = np.bincount(place, np.repeat(~held, np.diff(starts)), minlength=len(hashes)).astype(np.uint32)
@@ -246,17 +262,17 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "block": pa.array([TaskContext.get().partitionId() << 32 | number]),
             "doc_id": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "held_out": pa.array([held.tolist()], pa.list_(pa.bool_())),
-            "text": pa.array([batch["text"].to_pylist()], pa.list_(pa.string())),
+            "text": pa.array([_pack(data)]), "lengths": pa.array([_pack(np.diff(bounds))]),
             "texts": pa.array([int((~held).sum())]), "trained": pa.array([int(counts.sum(dtype=np.int64))]),
-            "words": pa.array([_pack_keys(hashes)]), "counts": pa.array([_pack(counts)]),
-            "codes": pa.array([_pack_keys(codes)]), "times": pa.array([_pack(times)]),
+            "n_words": pa.array([len(hashes)]), "words": pa.array([_pack_keys(hashes)]), "counts": pa.array([_pack(counts)]),
+            "n_codes": pa.array([len(codes)]), "codes": pa.array([_pack_keys(codes)]), "times": pa.array([_pack(times)]),
             "short": pa.array([short.astype(np.uint32).tobytes()]),
             "short_times": pa.array([np.bincount(place, times, len(short)).astype(np.uint32).tobytes()])}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-_BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, text array<string>, texts long, trained long, "
-           "words binary, counts binary, codes binary, times binary, short binary, short_times binary")
+_BLOCKS = ("block long, doc_id array<long>, held_out array<boolean>, text binary, lengths binary, texts long, trained long, "
+           "n_words long, words binary, counts binary, n_codes long, codes binary, times binary, short binary, short_times binary")
 
 
 def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,18 +300,19 @@ def _deal(buckets: int):
             for block, keys, counts in zip(batch[0].to_pylist(), batch[1], batch[2], strict=True):
                 keys, counts = _unpack_keys(keys), _unpack(counts, np.uint32)
                 cuts = np.searchsorted(((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-                pieces = [slice(i, j) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                filled = np.flatnonzero(np.diff(cuts))
+                pieces = [slice(cuts[k], cuts[k + 1]) for k in filled]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(buckets), pa.int32()), pa.array([block] * buckets, pa.int64()),
+                    [pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int64()),
                      pa.array([_pack_keys(keys[x]) for x in pieces], pa.binary()), pa.array([_pack(counts[x]) for x in pieces], pa.binary())],
                     ["bucket", "block", "keys", "counts"])
     return run
 
 
 def _dealt(blocks: DataFrame, keys: str, counts: str) -> GroupedData:
-    size = blocks.agg(F.sum(F.octet_length(keys)).alias("bytes")).first().bytes or 0
+    size = blocks.agg(F.sum(f"n_{keys}")).first()[0] or 0
     return blocks.select("block", keys, counts).mapInArrow(
-        _deal(1 + size // 8 // KEYS_PER_BUCKET), "bucket int, block long, keys binary, counts binary").groupBy("bucket")
+        _deal(1 + size // KEYS_PER_BUCKET), "bucket int, block long, keys binary, counts binary").groupBy("bucket")
 
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -311,7 +328,7 @@ def _total(table: pa.Table) -> pa.Table:
     _, total, place, cuts = _summed(table)
     known = np.zeros(table.num_rows, np.int64)
     known[0] = int((total > 0).sum())
-    back = [b.tobytes() for b in np.split(total.astype(np.uint64)[place], cuts)]
+    back = [_pack(b) for b in np.split(total.astype(np.uint64)[place], cuts)]
     return pa.table({"bucket": table["bucket"], "block": table["block"], "totals": pa.array(back, pa.binary()), "known": known})
 
 
@@ -333,22 +350,22 @@ def _score(tokens: int, kinds: int, texts: int):
     def run(block: pa.Table, found: pa.Table) -> pa.Table:
         bucket = found["bucket"].to_numpy()  # words from 0 up, codes from -1 down
         order = np.argsort(np.abs(bucket + 0.5), kind="stable")
-        count = np.concatenate([np.frombuffer(found["totals"][int(i)].as_buffer(), np.uint64) for i in order if bucket[i] >= 0])
+        count = np.concatenate([np.zeros(0, np.uint64), *(_unpack(found["totals"][int(i)], np.uint64) for i in order if bucket[i] >= 0)])
         scores = np.concatenate([_unpack(found["totals"][int(i)], np.float32) for i in order if bucket[i] < 0])
         codes = _unpack_keys(block["codes"][0])
-        column = {name: block[name].combine_chunks().flatten() for name in ("doc_id", "held_out", "text")}
-        _, place, starts = _word_hashes(column["text"])
+        column = {name: block[name].combine_chunks().flatten() for name in ("doc_id", "held_out")}
+        size, data = _unpack(block["lengths"][0], np.int64), _unpack(block["text"][0], np.uint8)
+        texts_of = pa.Array.from_buffers(pa.large_string(), len(size), [None, pa.py_buffer(np.append(0, np.cumsum(size))), pa.py_buffer(data)])
+        _, place, starts = _word_hashes(texts_of)
         seen = count[place] if len(place) else np.zeros(0)
         end = np.log10((texts + 1) / (tokens + kinds + 1))
         base = wd.sums_between(np.log10((seen + 1) / (tokens + kinds + 1)), starts) + end
-        texts_of = pa.RecordBatch.from_arrays([column["text"]], ["text"])
-        score = np.concatenate([text_scores(part["text"], codes, scores) for part in wd.slices([texts_of], "text")])
-        size = np.diff(wd.text_buffers(column["text"])[1]) + 1
+        score = text_scores(texts_of, codes, scores)
         return pa.table({
             "doc_id": column["doc_id"], "held_out": column["held_out"], "n_tokens": np.diff(starts) + 1,
             "n_known": wd.sums_between((seen > 0).astype(np.int64), starts) + (texts > 0),
             "train_tokens": np.full(len(base), tokens), "base_score": base, "score": score,
-            "bits_per_byte": -score / np.log10(2) / size})
+            "bits_per_byte": -score / np.log10(2) / (size + 1)})
     return run
 
 
@@ -366,18 +383,18 @@ def score_texts(docs: DataFrame, work: Workspace, held_out: str) -> DataFrame:
     - ``score``: log10 probability by the byte model, and ``bits_per_byte``, its code length with the end.
     """
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
-    blocks = work.store(rows.mapInArrow(_read_blocks, _BLOCKS), "blocks")
+    blocks = work.store(rows.mapInArrow(lean(_read_blocks), _BLOCKS), "blocks")
     model = docs.sparkSession.sparkContext.broadcast(train(blocks))
     size = blocks.agg(F.sum("texts").alias("texts"), F.sum("trained").alias("words")).first()
     totals = work.store(_dealt(blocks, "words", "counts").applyInArrow(
-        _total, "bucket int, block long, totals binary, known long"), "totals")
-    scores = _dealt(blocks, "codes", "times").applyInArrow(_predict(model), "bucket int, block long, totals binary")
+        lean(_total), "bucket int, block long, totals binary, known long"), "totals")
+    scores = _dealt(blocks, "codes", "times").applyInArrow(lean(_predict(model)), "bucket int, block long, totals binary")
     texts = size.texts or 0
     kinds = (totals.agg(F.sum("known")).first()[0] or 0) + (texts > 0)
     words = size.words or 0
-    return (blocks.select("block", "doc_id", "held_out", "text", "codes").groupBy("block")
+    return (blocks.select("block", "doc_id", "held_out", "text", "lengths", "codes").groupBy("block")
             .cogroup(totals.select("bucket", "block", "totals").union(scores).groupBy("block"))
-            .applyInArrow(_score(words + texts, kinds, texts), _SCORES))
+            .applyInArrow(lean(_score(words + texts, kinds, texts)), _SCORES))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

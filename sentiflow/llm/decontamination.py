@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
+from sentiflow.llm.memory import lean
 from sentiflow.llm.storage import read
 
 #: Benchmark text searched for in one pass over the documents; a larger benchmark takes more passes.
@@ -119,7 +120,7 @@ def _search(shared: Broadcast):
                      for hit in finder.find(text)]
             columns = zip(*found, strict=True) if found else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "end", "distance"])
-    return run
+    return lean(run)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:
@@ -142,7 +143,7 @@ def _clean(shared: Broadcast):
         finder = _finder(shared)
         for batch in wd.slices(batches, "text"):
             yield batch.filter(pa.array([not finder.find(t) for t in plain(batch["text"])], pa.bool_()))
-    return run
+    return lean(run)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = 0.05) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
 from sentiflow.llm.components import connected_components
+from sentiflow.llm.memory import lean
 from sentiflow.llm.storage import Workspace, read, row_key, without
 
 #: Sizes of sets are put in classes that grow by this factor; each class has its own fragments.
@@ -138,7 +139,7 @@ def _leading_bits(size: int):
             bits = {_set_id(g): np.unique(g >> _U(64 - FREQUENT_BITS)) for g in ngram_sets(batch["text"], size)}
             owner = np.repeat(np.fromiter(bits, np.int64, len(bits)), [len(b) for b in bits.values()])
             yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(list(bits.values())).astype(np.int32))], ["set_id", "bits"])
-    return run
+    return lean(run)
 
 
 def frequent_ngrams(rows: DataFrame, size: int) -> np.ndarray:
@@ -170,7 +171,7 @@ def _sketch(size: int, percent: int, frequent: Broadcast):
                 [batch["doc_id"], batch["text_key"], pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(keys, pa.binary()), pa.array(spreads, pa.binary())],
                 ["doc_id", "text_key", "n_shingles", "set_id", "keys", "spread"])
-    return run
+    return lean(run)
 
 
 def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +219,7 @@ def _deal(buckets: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 5), strict=True)],
                 ["bucket", "keys", "places", "owners", "groups", "sizes"])
-    return run
+    return lean(run)
 
 
 # Zero bytes stand for the groups of owners that are alone in theirs, which takes no room in compressed files.
@@ -261,7 +262,7 @@ def _meet(percent: int):
         a, b = _distinct_pairs(np.concatenate(left), np.concatenate(right))
         return pa.table({"a": np.concatenate([a, tied[0]]), "b": np.concatenate([b, tied[1]]),
                          "sure": np.repeat([False, True], [len(a), len(tied[0])])})
-    return run
+    return lean(run)
 
 
 def _can_link(percent: int):
@@ -272,7 +273,7 @@ def _can_link(percent: int):
                        *([np.frombuffer(s.as_buffer(), np.uint8) for s in batch[c]] for c in ("spread_a", "spread_b")), strict=True)
             kept = [(100 + percent) * least_difference(a, b) <= (100 - percent) * (m + n) for m, n, a, b in both]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-    return run
+    return lean(run)
 
 
 def _candidates(shown: DataFrame, spreads: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -293,7 +294,7 @@ def _read_sets(size: int):
             grams = pa.array([g.tobytes() for g in ngram_sets(batch["text"], size)], pa.binary())
             kept = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([batch[n] for n in kept] + [grams], [*kept, "ngrams"])
-    return run
+    return lean(run)
 
 
 def shared_ngrams(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -343,7 +344,7 @@ def _link(percent: int):
                 root[columns] = np.minimum(root[columns], np.where(linked, root[rows][:, None], none).min(0))
         some = links > 0
         return pa.table({"a": ids[some], "b": root[some], "links": links[some]})
-    return run
+    return lean(run)
 
 
 def ngram_links(docs: DataFrame, work: Workspace, size: int = 5, percent: int = 80) -> DataFrame:

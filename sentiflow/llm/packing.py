@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm import tokenizer as tk
 from sentiflow.llm import words as wd
+from sentiflow.llm.memory import lean
 from sentiflow.llm.storage import read
 
 #: Examples packed together; all but the last sequence of such a pool are nearly full.
@@ -108,7 +109,7 @@ def _pack(shared: Broadcast, end: int, limits: Limits):
                 pool.clear()
         if pool:
             yield packed()
-    return run
+    return lean(run)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits | None = None, end_id: int = 0,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import words as wd
+from sentiflow.llm.memory import lean
 from sentiflow.llm.storage import read
 
 _U = np.uint64
@@ -123,7 +124,7 @@ def _train(settings: Settings):
         documents = [d for batch in wd.slices(table.to_batches(), "text") for d in _document_weights(batch["text"], settings.buckets)]
         odds = fit(documents, table["quality"].to_numpy(), settings)
         return pa.table({"odds": [odds.tobytes()]})
-    return run
+    return lean(run)
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, settings: Settings | None = None, usable: str = "true") -> np.ndarray:
@@ -155,7 +156,7 @@ def _score(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wd.slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(text_scores(batch["text"], shared.value))], ["doc_id", "score"])
-    return run
+    return lean(run)
 
 
 def score_quality(docs: DataFrame, odds: np.ndarray) -> DataFrame:
@@ -172,7 +173,7 @@ def _good(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in wd.slices(batches, "text"):
             yield batch.filter(pa.array(text_scores(batch["text"], shared.value) >= 0.5))
-    return run
+    return lean(run)
 
 
 def keep_good(docs: DataFrame, odds: np.ndarray) -> DataFrame:
