@@ -68,3 +68,21 @@ def label_decoder(indexer: StringIndexerModel, input_col: str = "label_index",
 def word_vectors(model) -> DataFrame:
     """``word, vector`` (array of doubles) of a fitted Word2Vec model."""
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+
+
+def mean_word_vectors(rows: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+    """Add ``features``, the mean vector of the row's ``words``, looked up in the table ``vectors`` (``word, vector``).
+
+    Words without a vector add nothing but count, and a row without words has
+    zeros.  The lookup is a join, so the vocabulary may outgrow any executor.
+    Equal rows are looked up once and come back as often as they were.  Words
+    are counted per row first, and the sums are taken per component.
+    """
+    columns = rows.columns
+    texts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("row_key", F.sha2(F.to_json(F.struct(*columns)), 256))
+    words = (texts.select("row_key", F.explode("words").alias("word")).groupBy("row_key", "word").agg(F.count(F.lit(1)).alias("times")))
+    sums = (words.join(vectors, "word").groupBy("row_key")
+            .agg(*(F.sum(F.col("times") * F.col("vector")[k]).alias(f"sum_{k}") for k in range(size))))
+    mean = F.array(*(F.coalesce(F.col(f"sum_{k}") / F.greatest(F.size("words"), F.lit(1)), F.lit(0.0)) for k in range(size)))
+    return (texts.join(sums, "row_key", "left").withColumn("features", mean)
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns, "features"))

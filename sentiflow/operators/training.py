@@ -195,6 +195,10 @@ def grid_table(spark: SparkSession, cv_model: CrossValidatorModel) -> DataFrame:
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
+#: Rows of the training frame that a task reads when a model is fitted; short texts, so about 10 MB.
+ROWS_PER_TASK = 50_000
+
+
 @dataclass
 class TrainedModels:
     """Fitted models by name, their label indexer and the grid tables."""
@@ -208,8 +212,8 @@ def fit_models(training: DataFrame, s: TrainingSettings | None = None) -> Traine
     """Fit the four classifiers on a training frame (``id, label, text, words``)."""
     spark = training.sparkSession
     s = (s or TrainingSettings()).for_session(spark)
-    # Dozens of fits read the frame, so it is dealt out evenly first, whatever its files look like.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dozens of fits read the frame, one task for each part, so it is dealt out evenly first, whatever its files look like.
+    tasks = 1 + training.count() // ROWS_PER_TASK
     frame = with_folds(training, s).select("id", "label", "text", "words", "fold").repartition(tasks, "id").persist()
     try:
         indexer = fx.fit_label_indexer(frame, "label", "label_index")

@@ -13,6 +13,7 @@ from sentiflow.operators import frames as fr
 from sentiflow.operators import models as md
 from sentiflow.operators import words as wd
 from sentiflow.operators.logs import append_predictions, read_predictions
+from sentiflow.plans import evaluation as ev
 from sentiflow.plans import sql_text as sq
 from sentiflow.plans.training import training_run
 from sentiflow.session import new_run_dir
@@ -182,15 +183,25 @@ def serve_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the lines that a model's log lacks, such as those served before the model was added.
 
-    The new rows are appended to a log with their scoring time, in files of
-    their own; earlier rows are only read.  With them in the log, a second run
-    finds nothing to add.
+    The log is landed first, partitioned by model, and completed there.
     """
-    log = tb.as_logged_predictions(tb.read_prediction_log(spark, tables_dir))
-    found = md.missing_predictions(tb.read_stream_lines(spark, tables_dir), log, served_models(spark, tables_dir))
-    out = f"{new_run_dir(spark, 'backfill')}/log"
-    append_predictions(found.withColumn("scored_at", F.current_timestamp()), out)
-    return read_predictions(spark, out).select("model", "text", "prediction")
+    run = new_run_dir(spark, "backfill")
+    append_predictions(ev.typed_prediction_log(tb.read_prediction_log(spark, tables_dir)), f"{run}/log")
+    return complete_log(spark, tb.read_stream_lines(spark, tables_dir), served_models(spark, tables_dir), f"{run}/log", f"{run}/added")
+
+
+def complete_log(spark: SparkSession, lines: DataFrame, models: dict, log_dir: str, added_dir: str) -> DataFrame:
+    """Append predictions for the lines that each model's log under ``log_dir`` lacks, and return them.
+
+    They carry their scoring time and go into files of their own; earlier files
+    are only read.  The new rows are kept in ``added_dir`` first, so what is
+    returned is what was appended.  A second run finds nothing to add.
+    """
+    found = md.missing_predictions(lines, read_predictions(spark, log_dir), models)
+    found.withColumn("scored_at", F.current_timestamp()).write.mode("overwrite").parquet(added_dir)
+    added = spark.read.parquet(added_dir)
+    append_predictions(added, log_dir)
+    return added.select("model", "text", "prediction")
 
 
 def stream_trending_words(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:

@@ -1,9 +1,10 @@
 """The Train program and the queries that inspect what it fitted.
 
 Training is the expensive step, so its models are saved in one lasting folder
-per corpus, with a record of the rows they were fitted to.  Every query that
+per corpus, with a record of the files they were fitted to.  Every query that
 needs fitted models loads them from there, also in a later process, and
-trains only when the record is missing or the corpus has changed.
+trains only when the record is missing or a file has changed.  Telling that
+takes a listing of the files; none of their rows is read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ class TrainingRun:
         """The grid points of a tuned model with their mean metrics."""
         return self.training.sparkSession.read.parquet(f"{self.out_dir}/grids/{name}")
 
+    def word_vectors(self) -> DataFrame:
+        """``word, vector`` for every word that the word-vector model learned."""
+        return self.training.sparkSession.read.parquet(f"{self.out_dir}/word_vectors")
+
 
 # Loaded models by (application, models folder, run), so that a process loads each set once.
 _LOADED: dict[tuple[str, str, str], dict] = {}
@@ -54,11 +58,11 @@ def models_folder(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/sentiflow/models/{name}"
 
 
-def corpus_fingerprint(corpus: DataFrame, settings: tr.TrainingSettings | None = None) -> str:
-    """Changes with any row of the corpus and with the settings, but not with the order of rows."""
-    row_hash = F.xxhash64("id", "label", "text").cast("decimal(38,0)")
-    rows, total = corpus.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
-    return f"{rows} rows, hash {total}, {settings or tr.TrainingSettings()}"
+def corpus_fingerprint(spark: SparkSession, path: str, settings: tr.TrainingSettings | None = None) -> str:
+    """Changes with the paths, sizes and times of the files at ``path`` and with the settings.  Reads no file."""
+    facts = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    files, total = spark.read.format("binaryFile").load(path).agg(F.count(F.lit(1)), F.sum(facts)).first()
+    return f"{files} files, hash {total}, {settings or tr.TrainingSettings()}"
 
 
 def _write_record(spark: SparkSession, models_root: str, corpus: str | None, out_dir: str) -> None:
@@ -83,23 +87,25 @@ def training_frame(corpus: DataFrame, out_dir: str) -> DataFrame:
     return corpus.sparkSession.read.parquet(f"{out_dir}/training")
 
 
-def run_training(corpus: DataFrame, models_root: str, settings: tr.TrainingSettings | None = None) -> TrainingRun:
-    """Fit the four classifiers to ``id, label, text`` and save them by name under ``models_root``.
+def run_training(corpus: DataFrame, path: str, models_root: str, settings: tr.TrainingSettings | None = None) -> TrainingRun:
+    """Fit the four classifiers to ``id, label, text``, read from ``path``, and save them by name under ``models_root``.
 
     Earlier models there are overwritten.  The record of the corpus is blanked
     first and written last, so a run that stops midway leaves no models that
-    pass for complete.  The training frame and the grid and training reports
-    go to a fresh folder.
+    pass for complete.  The training frame, the word vectors and the grid and
+    training reports go to a fresh folder.
     """
     spark = corpus.sparkSession
     out_dir = new_run_dir(spark, "train")
-    fingerprint = corpus_fingerprint(corpus, settings)
+    fingerprint = corpus_fingerprint(spark, path, settings)
     training = training_frame(corpus, out_dir)
     trained = tr.fit_models(training, settings)
     _write_record(spark, models_root, None, out_dir)
     md.save_models(trained.models, models_root)
     for name, grid in trained.grids.items():
         grid.withColumn("model", F.lit(name)).write.mode("overwrite").parquet(f"{out_dir}/grids/{name}")
+    if "svm_w2v" in trained.models:
+        fx.word_vectors(trained.models["svm_w2v"].stages[0]).write.mode("overwrite").parquet(f"{out_dir}/word_vectors")
     md.report_by_model(training, trained.models).write.mode("overwrite").parquet(f"{out_dir}/report")
     _write_record(spark, models_root, fingerprint, out_dir)
     return TrainingRun(out_dir, models_root, trained.models, training)
@@ -125,20 +131,24 @@ def load_saved_models(spark: SparkSession, models_root: str, classes: dict[str,
 
 def training_run(spark: SparkSession, tables_dir: str) -> TrainingRun:
     """The saved models of the corpus in ``tables_dir``, trained first if they are missing or out of date."""
-    corpus = tb.as_corpus(tb.read_train_corpus(spark, tables_dir))
     root = models_folder(spark, tables_dir)
     record = _read_record(spark, root)
-    if record is None or record.corpus != corpus_fingerprint(corpus):
-        run_training(corpus, root)
+    if record is None or record.corpus != corpus_fingerprint(spark, tb.table_path(tables_dir, "train_corpus")):
+        _train_tables(spark, tables_dir)
         record = _read_record(spark, root)
     classes = md.catalog_classes(tb.read_model_meta(spark, tables_dir))
     return TrainingRun(record.out_dir, root, load_saved_models(spark, root, classes),
                        spark.read.parquet(f"{record.out_dir}/training"))
 
 
+def _train_tables(spark: SparkSession, tables_dir: str) -> TrainingRun:
+    corpus = tb.as_corpus(tb.read_train_corpus(spark, tables_dir))
+    return run_training(corpus, tb.table_path(tables_dir, "train_corpus"), models_folder(spark, tables_dir))
+
+
 def train_and_save_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train program: per-model confusion counts and metrics on the training rows."""
-    run = run_training(tb.as_corpus(tb.read_train_corpus(spark, tables_dir)), models_folder(spark, tables_dir))
+    run = _train_tables(spark, tables_dir)
     return spark.read.parquet(f"{run.out_dir}/report")
 
 
@@ -200,13 +210,11 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str, estimator=None, gr
 
 def fit_word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned 3-wide vector of every distinct cleaned training word."""
-    w2v = training_run(spark, tables_dir).models["svm_w2v"].stages[0]
-    return fx.word_vectors(w2v)
+    return training_run(spark, tables_dir).word_vectors()
 
 
 def embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training text as the mean of its words' learned vectors."""
     run = training_run(spark, tables_dir)
-    w2v = run.models["svm_w2v"].stages[0]
-    embedded = w2v.transform(run.training.select("id", "words"))
-    return embedded.select(F.col("id").alias("item_id"), vector_to_array("features").alias("features"))
+    embedded = fx.mean_word_vectors(run.training.select("id", "words"), run.word_vectors(), tr.TrainingSettings().w2v_vector_size)
+    return embedded.select(F.col("id").alias("item_id"), "features")

@@ -135,6 +135,19 @@ def test_document_vector_is_the_mean_of_its_word_vectors(spark, fitted):
         assert r.v == pytest.approx(expected, abs=1e-6), r.id
 
 
+def test_vectors_by_join_equal_the_models(spark, fitted):
+    frame, trained = fitted
+    w2v = trained.models["svm_w2v"].stages[0]
+    odd = spark.createDataFrame([(900, ["sunny", "neverseenword", "sunny"]), (900, ["sad"]), (900, ["sad"]), (901, []), (None, ["", "sad"])],
+                                "id long, words array<string>")
+    rows = frame.select("id", "words").unionByName(odd)
+    order = lambda found: sorted((str(r.id), r.words, r.v) for r in found.collect())
+    expected = order(w2v.transform(rows).select("id", "words", vector_to_array("features").alias("v")))
+    found = order(fx.mean_word_vectors(rows, fx.word_vectors(w2v), 3).withColumnRenamed("features", "v"))
+    assert [f[:2] for f in found] == [e[:2] for e in expected]
+    assert all(f[2] == pytest.approx(e[2], abs=1e-6) for f, e in zip(found, expected, strict=True))
+
+
 def test_report_counts_each_models_own_predictions(spark, fitted):
     frame, trained = fitted
     # Odd rows: one text labelled both ways, and an empty text.
