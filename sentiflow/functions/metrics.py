@@ -56,3 +56,16 @@ def metrics_report(df: DataFrame, group_cols: list[str], label: str = "label",
     """One row per group with the confusion counts and the four metrics."""
     counts = df.groupBy(*group_cols).agg(*confusion_aggregates(label, prediction, weight))
     return with_rates(counts).select(*group_cols, *METRIC_COLUMNS)
+
+
+def share_change_z(positive: Column | str, total: Column | str, positive_before: Column | str, total_before: Column | str) -> Column:
+    """How many standard errors the share ``positive / total`` lies above the one before.
+
+    Both samples together give the error.  It is 0 if they are all positive or
+    all negative, and NULL if one of them is empty.
+    """
+    a, n, b, m = (F.col(c).cast("double") if isinstance(c, str) else c.cast("double") for c in (positive, total, positive_before, total_before))
+    share = F.try_divide(a + b, n + m)
+    error = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), m)))
+    return F.when((n == 0) | (m == 0), F.lit(None).cast("double")).when((share <= 0) | (share >= 1), 0.0).otherwise(
+        F.try_divide(F.try_divide(a, n) - F.try_divide(b, m), error))
