@@ -2,8 +2,8 @@
 
 Texts are reduced to lower-case words one space apart.  A rule is a regular
 expression that runs only where its keyword occurs.  Detections are taken in
-the order of their rules' priority, then length; one that lies inside a
-detection already taken is dropped.
+the order of their rules' priority; one that lies inside another of the same or
+a higher priority is dropped.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,73 +24,73 @@ from sentiflow.llm.storage import read
 #: Phrases whose every occurrence is counted, with the label each gives.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, its SPDX identifiers and how the license is named in prose, both in plain words.  Labels without a version
-#: stand for mentions that give none; a longer mention with a version covers them.
+#: Family, its identifier and its name in prose, both in plain words, a keyword that every form of the name holds, and
+#: the versions there are.  A label has a version only if the text names one.
 LICENSES = """
-mit | mit | (?:mit|expat|x11) licen[sc]e
-apache-1.1 | apache 1 1 | apache (?:software )?licen[sc]e (?:version |v )?1 1
-apache | apache | apache (?:software )?licen[sc]e
-apache-2.0 | apache 2(?: 0)? | apache (?:software )?licen[sc]e (?:version |v ?)?2(?: 0)?
-gpl | gpl | (?:gnu )?(?:general public licen[sc]e|gpl)
-gpl-2.0 | gpl 2 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e |gpl ?)(?:version |v ?)?2(?: 0)?
-gpl-3.0 | gpl 3 0(?: only| or later)? | (?:gnu )?(?:general public licen[sc]e |gpl ?)(?:version |v ?)?3(?: 0)?
-lgpl | lgpl | (?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)
-lgpl-2.1 | lgpl 2 1(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e |lgpl ?)(?:version |v ?)?2 1
-lgpl-3.0 | lgpl 3 0(?: only| or later)? | (?:gnu )?(?:lesser general public licen[sc]e |lgpl ?)(?:version |v ?)?3(?: 0)?
-agpl-3.0 | agpl 3 0(?: only| or later)? | (?:gnu )?(?:affero general public licen[sc]e|agpl)(?: ?(?:version |v ?)?3(?: 0)?)?
-gfdl-1.3 | gfdl 1 [123](?: only| or later)? | gnu free documentation licen[sc]e
-bsd | bsd | bsd(?: style)? licen[sc]e
-bsd-2-clause | bsd 2 clause | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd) licen[sc]e
-bsd-3-clause | bsd 3 clause | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd) licen[sc]e
-bsd-4-clause | bsd 4 clause | (?:bsd 4 clause|4 clause bsd|original bsd) licen[sc]e
-0bsd | 0bsd | (?:zero clause bsd|bsd zero clause|0bsd) licen[sc]e
-mpl-1.1 | mpl 1 1 | mozilla public licen[sc]e (?:version |v ?)?1 1
-mpl-2.0 | mpl 2 0 | mozilla public licen[sc]e(?: (?:version |v ?)?2 0)?
-epl-1.0 | epl 1 0 | eclipse public licen[sc]e (?:version |v ?)?1 0
-epl-2.0 | epl 2 0 | eclipse public licen[sc]e(?: (?:version |v ?)?2 0)?
-cddl-1.0 | cddl 1 [01] | common development and distribution licen[sc]e
-cpl-1.0 | cpl 1 0 | common public licen[sc]e
-isc | isc | isc licen[sc]e
-zlib | zlib | zlib(?: libpng)? licen[sc]e
-libpng | libpng(?: 2 0)? | (?:png reference library|libpng) licen[sc]e
-bsl-1.0 | bsl 1 0 | boost software licen[sc]e
-unlicense | unlicense | the unlicen[sc]e
-wtfpl | wtfpl | do what the fuck you want to public licen[sc]e
-artistic-1.0 | artistic 1 0(?: perl| cl8)? | artistic licen[sc]e (?:version |v ?)?1 0
-artistic-2.0 | artistic 2 0 | artistic licen[sc]e(?: (?:version |v ?)?2 0)?
-psf-2.0 | psf 2 0 | python software foundation licen[sc]e
-python-2.0 | python 2 0(?: 1)? | python licen[sc]e
-php-3.01 | php 3 01 | php licen[sc]e
-ruby | ruby | ruby licen[sc]e
-postgresql | postgresql | postgresql licen[sc]e
-openssl | openssl | openssl licen[sc]e
-openldap | oldap 2 8 | openldap public licen[sc]e
-ncsa | ncsa | university of illinois ncsa open source licen[sc]e
-afl-3.0 | afl 3 0 | academic free licen[sc]e
-osl-3.0 | osl 3 0 | open software licen[sc]e
-eupl-1.2 | eupl 1 [12] | european union public licen[sc]e
-cecill-2.1 | cecill 2 1 | cecill(?: free software)? licen[sc]e
-ms-pl | ms pl | microsoft public licen[sc]e
-ms-rl | ms rl | microsoft reciprocal licen[sc]e
-upl-1.0 | upl 1 0 | universal permissive licen[sc]e
-mulan-2.0 | mulanpsl 2 0 | mulan permissive software licen[sc]e
-odbl-1.0 | odbl 1 0 | open (?:data commons )?(?:open )?database licen[sc]e
-ofl-1.1 | ofl 1 1(?: rfn| no rfn)? | (?:sil )?open font licen[sc]e
-sspl-1.0 | sspl 1 0 | server side public licen[sc]e
-busl-1.1 | busl 1 1 | business source licen[sc]e
-elastic-2.0 | elastic 2 0 | elastic licen[sc]e
-cc0-1.0 | cc0 1 0 | (?:creative commons (?:zero|cc0)|cc0)(?: 1 0 universal)?
-cc-by-4.0 | cc by(?: [234] [05])? | creative commons attribution(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-sa-4.0 | cc by sa(?: [234] [05])? | creative commons attribution share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nc-4.0 | cc by nc(?: [234] [05])? | creative commons attribution non ?commercial(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nd-4.0 | cc by nd(?: [234] [05])? | creative commons attribution no ?deriv(?:ative)?s(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
-cc-by-nc-sa-4.0 | cc by nc sa(?: [234] [05])? | creative commons attribution non ?commercial share ?alike(?: [234] [05])?(?: international| unported| generic)? licen[sc]e
+mit | mit | (?:mit|expat|x11) licen[sc]e | licen |
+apache | apache | apache (?:software |public )?licen[sc]e | apache | 1.0 1.1 2.0
+gpl | gpl | (?:gnu )?(?:general public licen[sc]e|gpl) | gpl | 1.0 2.0 3.0
+gpl | gpl | gnu public licen[sc]e | gnu public | 1.0 2.0 3.0
+gpl | gpl | (?:gnu )?general public licen[sc]e | general public | 1.0 2.0 3.0
+lgpl | lgpl | (?:gnu )?lgpl | lgpl | 2.0 2.1 3.0
+lgpl | lgpl | (?:gnu )?(?:lesser|library) general public licen[sc]e | general public | 2.0 2.1 3.0
+agpl | agpl | (?:gnu )?agpl | agpl | 1.0 3.0
+agpl | agpl | (?:gnu )?affero general public licen[sc]e | affero | 1.0 3.0
+gfdl | gfdl | (?:gnu )?free documentation licen[sc]e | free documentation | 1.1 1.2 1.3
+bsd | bsd | bsd(?: style| type)? licen[sc]e | bsd |
+bsd-2-clause | bsd 2 clause | (?:2 clause|two clause|simplified) bsd licen[sc]e | bsd |
+bsd-2-clause | bsd 2 clause | (?:bsd (?:2|two) clause|freebsd) licen[sc]e | bsd |
+bsd-3-clause | bsd 3 clause | (?:3 clause|three clause|new|modified|revised) bsd licen[sc]e | bsd |
+bsd-3-clause | bsd 3 clause | bsd (?:3|three) clause licen[sc]e | bsd |
+bsd-4-clause | bsd 4 clause | (?:4 clause|four clause|original|old) bsd licen[sc]e | bsd |
+bsd-4-clause | bsd 4 clause | bsd (?:4|four) clause licen[sc]e | bsd |
+0bsd | 0bsd | (?:zero clause bsd|bsd zero clause|0bsd) licen[sc]e | bsd |
+mpl | mpl | mozilla public licen[sc]e | mozilla | 1.0 1.1 2.0
+epl | epl | eclipse public licen[sc]e | eclipse | 1.0 2.0
+cddl | cddl | common development and distribution licen[sc]e | common development | 1.0 1.1
+cpl | cpl | common public licen[sc]e | common public | 1.0
+isc | isc | isc licen[sc]e | isc |
+zlib | zlib | zlib(?: libpng)? licen[sc]e | zlib |
+libpng | libpng | (?:png reference library|libpng) licen[sc]e | png | 2.0
+bsl | bsl | boost software licen[sc]e | boost | 1.0
+unlicense | unlicense | the unlicen[sc]e | unlicen |
+wtfpl | wtfpl | do what the fuck you want to public licen[sc]e | you want to public | 1.0 2.0
+artistic | artistic | artistic licen[sc]e | artistic | 1.0 2.0
+psf | psf | python software foundation licen[sc]e | python software | 2.0
+python | python | python licen[sc]e | python | 2.0
+php | php | php licen[sc]e | php | 3.0 3.01
+ruby | ruby | ruby licen[sc]e | ruby |
+postgresql | postgresql | postgresql licen[sc]e | postgresql |
+openssl | openssl | openssl licen[sc]e | openssl |
+openldap | oldap | openldap public licen[sc]e | openldap | 2.7 2.8
+ncsa | ncsa | university of illinois ncsa open source licen[sc]e | ncsa |
+afl | afl | academic free licen[sc]e | academic free | 1.1 1.2 2.0 2.1 3.0
+osl | osl | open software licen[sc]e | open software | 1.0 1.1 2.0 2.1 3.0
+eupl | eupl | european union public licen[sc]e | european union | 1.0 1.1 1.2
+cecill | cecill | cecill(?: free software)? licen[sc]e | cecill | 1.0 1.1 2.0 2.1
+ms-pl | ms pl | microsoft public licen[sc]e | microsoft public |
+ms-rl | ms rl | microsoft reciprocal licen[sc]e | microsoft reciprocal |
+upl | upl | universal permissive licen[sc]e | universal permissive | 1.0
+mulan | mulanpsl | mulan permissive software licen[sc]e | mulan | 1.0 2.0
+odbl | odbl | open (?:data commons )?(?:open )?database licen[sc]e | database | 1.0
+ofl | ofl | (?:sil )?open font licen[sc]e | open font | 1.0 1.1
+sspl | sspl | server side public licen[sc]e | server side | 1.0
+busl | busl | business source licen[sc]e | business source | 1.1
+elastic | elastic | elastic licen[sc]e | elastic | 1.0 2.0
+cc0 | cc0 | creative commons (?:zero|cc0) | creative commons | 1.0
+cc0 | cc0 | cc0 | cc0 | 1.0
+cc-by | cc by | creative commons attribution | creative commons | 1.0 2.0 2.5 3.0 4.0
+cc-by-sa | cc by sa | creative commons attribution share ?alike | creative commons | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc | cc by nc | creative commons attribution non ?commercial | creative commons | 1.0 2.0 2.5 3.0 4.0
+cc-by-nd | cc by nd | creative commons attribution no ?deriv(?:ative)?s | creative commons | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-sa | cc by nc sa | creative commons attribution non ?commercial share ?alike | creative commons | 1.0 2.0 2.5 3.0 4.0
+cc-by-nc-nd | cc by nc nd | creative commons attribution non ?commercial no ?deriv(?:ative)?s | creative commons | 1.0 2.0 2.5 3.0 4.0
 """.strip()
 
 #: Label, keyword and a passage of the license's own text.
 PASSAGES = """
 mit | permission | permission is hereby granted free of charge to any person obtaining a copy
-isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee
+isc | permission | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee
 bsd-2-clause | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 bsd-3-clause | endorse | neither the name of (?:\\w+ ){1,12}may be used to endorse or promote products
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software must display
@@ -104,18 +105,19 @@ public-domain | domain | (?:released|placed|dedicated|published) (?:in|into|to)
 all-rights-reserved | rights | all rights reserved
 """.strip()
 
-#: Forms of a rule: its priority, how sure a detection is, and the expression round the SPDX identifier or the name.
+#: Forms of a rule: its priority, how sure a detection is, and the expression round the identifier or the name.
 _TAGGED = 4, 1.0, "spdx licen[sc]e identifier {id}"
 _GRANTS = "released", "distributed", "available", "provided", "published", "covered"
 _GRANTED = 3, 0.9, (f"(?:licen[sc]ed|{'|'.join(_GRANTS)}) under "
                     "(?:the )?(?:terms (?:and conditions )?of )?(?:an? |the )?(?:gnu )?(?:{name}|{id})")
 _LINKED = 2, 0.8, "(?:opensource|spdx) org licen[sc]es? {id}"
+_CALLED = 1, 0.6, "{id} licen[sc]ed?"
 _NAMED = 1, 0.5, "{name}"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: ``pattern`` runs on texts that hold ``keyword``."""
+    """A signature: ``pattern`` runs on texts that hold ``keyword``; what its groups match is the version."""
 
     label: str
     priority: int
@@ -124,20 +126,38 @@ class Rule:
     pattern: re.Pattern
 
 
+class Detection(NamedTuple):
+    """A license mention: where it stands in a plain text, its label, and its rule."""
+
+    start: int
+    end: int
+    label: str
+    rule: Rule
+
+
+def _version(versions: str) -> str:
+    """An optional version after an identifier or name: ``2.0`` is written 2 0, v2 or version 2 in plain words."""
+    if not versions:
+        return ""
+    plain_forms = {v.replace(".", " ") for v in versions.split()} | {v.removesuffix(".0") for v in versions.split() if v.endswith(".0")}
+    known = "|".join(sorted(plain_forms, key=lambda v: (-len(v), v)))
+    return f"(?:(?: version| v)? ?(?:v ?)?({known})(?= )(?: only| or later)?)?(?: international| unported| generic| universal)?"
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All rules: four forms per license, then passages of license texts, which rank with grants."""
-    made = []
+    """All rules: five forms per license, then passages of license texts, which rank with grants."""
+    made = {}
     for line in LICENSES.splitlines():
-        label, spdx, name = (part.strip() for part in line.split(" | "))
-        for (priority, certainty, form), keyword in ((_TAGGED, "spdx"), (_GRANTED, " under "), (_LINKED, " org licen"), (_NAMED, "")):
-            word = re.search(r"[a-z0-9]{3,}", name.replace("(?:", " "))[0] if label.startswith("cc-") else ""
-            made.append(Rule(label, priority, certainty, keyword or word,
-                             re.compile(f"(?<= ){form.format(id=f'(?:{spdx})', name=f'(?:{name})')}(?= )")))
+        label, spdx, name, word, versions = (part.strip() for part in f"{line} ".split(" | "))
+        version = _version(versions)
+        for (priority, certainty, form), keyword in ((_TAGGED, "spdx"), (_GRANTED, " under "), (_LINKED, " org licen"), (_CALLED, f" {spdx}"), (_NAMED, word)):
+            pattern = f"(?<= ){form.format(id=spdx + version, name=name + version)}(?= )"
+            made[pattern] = Rule(label, priority, certainty, keyword, re.compile(pattern))
     for line in PASSAGES.splitlines():
         label, keyword, passage = (part.strip() for part in line.split(" | "))
-        made.append(Rule(label, 3, 0.9, keyword, re.compile(f"(?<= ){passage}(?= )")))
-    return tuple(made)
+        made[passage] = Rule(label, 3, 0.9, keyword, re.compile(f"(?<= ){passage}(?= )"))
+    return tuple(made.values())
 
 
 #: A text without any of these holds no detection.
@@ -145,17 +165,35 @@ _GATES = ("licen", "gpl", "creative commons", "cc0", "permission", "redistribut"
           " domain", "all rights reserved", *(f" {grant} under " for grant in _GRANTS))
 
 
-def detect(text: str) -> list[tuple[int, int, Rule]]:
-    """Detections in a plain text with a space at either end, by start; none lies inside another."""
+def _label(rule: Rule, match: re.Match) -> str:
+    version = next((v for v in match.groups() if v), None)
+    return rule.label if version is None else f"{rule.label}-{version.replace(' ', '.') if ' ' in version else version + '.0'}"
+
+
+def outermost(found: list[Detection]) -> list[Detection]:
+    """Drop detections that lie inside another one of their priority or a higher one, and order the rest by start.
+
+    Of equal ones, that with the first label stays.  Each priority takes one
+    pass in order of starts, in which only the furthest end so far counts.
+    """
+    taken: list[Detection] = []
+    for priority in sorted({f.rule.priority for f in found}, reverse=True):
+        own = taken + [f for f in found if f.rule.priority == priority]
+        own.sort(key=lambda f: (f.start, -f.end, -f.rule.priority, f.label))
+        taken, furthest = [], -1
+        for f in own:
+            if f.end > furthest or f.rule.priority > priority:
+                taken.append(f)
+            furthest = max(furthest, f.end)
+    return taken
+
+
+def detect(text: str) -> list[Detection]:
+    """Detections in a plain text with a space at either end, by start; contained ones give way to surer ones."""
     if not any(gate in text for gate in _GATES):
         return []
-    found = [(m.start(), m.end(), rule) for rule in rules() if rule.keyword in text for m in rule.pattern.finditer(text)]
-    found.sort(key=lambda f: (-f[2].priority, f[0] - f[1], f[0], f[2].label))
-    taken: list[tuple[int, int, Rule]] = []
-    for start, end, rule in found:
-        if not any(a <= start and end <= b for a, b, _ in taken):
-            taken.append((start, end, rule))
-    return sorted(taken, key=lambda f: f[:2])
+    return outermost([Detection(m.start(), m.end(), _label(rule, m), rule)
+                      for rule in rules() if rule.keyword in text for m in rule.pattern.finditer(text)])
 
 
 def phrase_places(text: str) -> list[tuple[int, int, str]]:
@@ -184,8 +222,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base = {label for _, _, label in places}
             starts = [first for first, _, _ in places]
             rows.append((text.count(" ") + 1 if text else 0, len(places), min(starts, default=None), max(starts, default=None),
-                         ",".join(sorted(base)), ",".join(sorted(base | {r.label for _, _, r in found})),
-                         max([r.certainty for _, _, r in found] + [0.5] * bool(places), default=0.0)))
+                         ",".join(sorted(base)), ",".join(sorted(base | {f.label for f in found})),
+                         max([f.rule.certainty for f in found] + [0.5] * bool(places), default=0.0)))
         columns = zip(*rows, strict=True)
         kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, kinds, strict=True))],

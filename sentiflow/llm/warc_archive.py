@@ -104,7 +104,7 @@ def read_archive(archive: Archive) -> DataFrame:
     return archive.headers.join(payloads, "digest").select(
         "page_id", "header", "payload", "payload_bytes", "payload_digest",
         field("WARC-Type", r"(\w+)").alias("record_type"),
-        F.expr("try_cast(nullif(regexp_extract(header, 'WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1), '') as long)").alias("refers_to"))
+        F.nullif(field("WARC-Refers-To", _RECORD_ID.format("(-?[0-9]+)")), F.lit("")).try_cast("long").alias("refers_to"))
 
 
 def export_warc(archive: Archive, folder: str) -> None:

@@ -39,6 +39,12 @@ def test_small_payloads_and_empty_tables(spark):
     assert read(frame.limit(0)).count() == 0
 
 
+def test_a_url_that_looks_like_a_header_refers_to_nothing(spark):
+    pages = spark.createDataFrame([(1, "http://a/?q=WARC-Refers-To: <urn:page:5>", "x")], "page_id long, url string, html string")
+    row = warc_archive.read_archive(warc_archive.write_archive(pages, Workspace(spark, "test"))).first()
+    assert (row.record_type, row.refers_to) == ("response", None)
+
+
 def test_repeated_pages_each_have_one_record(spark):
     rows = [(1, "u", "ab"), (1, "u", "ab"), (0, "u", "ab"), (None, "u", "cd"), (None, None, "cd"), (4, "u", None), (4, "u", "")]
     archive = warc_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), Workspace(spark, "test"))

@@ -2,7 +2,9 @@
 
 import collections
 import math
+import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -164,7 +166,7 @@ def test_bytes_are_predicted_from_six_bytes_of_context(spark):
     ("GNU Lesser General Public License v2.1 and the MIT License", ["lgpl-2.1", "mit"]),
     ("a licence to kill, permission denied", []),
     ("Licensed under CC BY-NC 4.0.", ["cc-by-nc-4.0"]),
-    ("Licensed under CC BY-SA.", ["cc-by-sa-4.0"]),
+    ("Licensed under CC BY-SA.", ["cc-by-sa"]),
     ("This tool is licensed under MIT.", ["mit"]),
     ("Licensed under Apache-2.0", ["apache-2.0"]),
     ("It comes with a GPL license.", ["gpl"]),
@@ -174,20 +176,31 @@ def test_bytes_are_predicted_from_six_bytes_of_context(spark):
     ("Licensed under the GPLv3", ["gpl-3.0"]),
     ("It is released under the GNU GPL v3.", ["gpl-3.0"]),
     ("It is distributed under the LGPL 2.1.", ["lgpl-2.1"]),
-    ("It is available under the AGPL.", ["agpl-3.0"]),
-    ("The photos are published under Creative Commons Zero.", ["cc0-1.0"]),
+    ("It is available under the AGPL.", ["agpl"]),
+    ("The photos are published under Creative Commons Zero.", ["cc0"]),
     ("It is released under MIT.", ["mit"]),
+    ("Licensed under CC BY 3.0", ["cc-by-3.0"]),
+    ("EUPL 1.1 licensed", ["eupl-1.1"]),
+    ("Licensed under GFDL-1.1 or CDDL-1.1 licensed", ["gfdl-1.1", "cddl-1.1"]),
+    ("the Mozilla Public License", ["mpl"]),
+    ("the Mozilla Public License, v. 2.0", ["mpl-2.0"]),
+    ("GNU General Public License version 2 or later", ["gpl-2.0"]),
+    ("Creative Commons Attribution-ShareAlike 4.0 International License", ["cc-by-sa-4.0"]),
+    ("MIT licensed, BSD-licensed and Apache 2.0 licensed", ["mit", "bsd", "apache-2.0"]),
+    ("Apache License 2024", ["apache"]),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee", ["isc"]),
 ])
 def test_license_rules(text, labels):
     padded = f" {license_scan.plain(pa.array([text]))[0]} "
-    assert [r.label for _, _, r in license_scan.detect(padded)] == labels
+    assert [f.label for f in license_scan.detect(padded)] == labels
 
 
 def wordings(pattern):
     """Texts that match a rule's pattern: every alternative once, with and without the optional parts."""
     for choice in range(12):
         text = pattern.removeprefix("(?<= )").removesuffix("(?= )").replace("licen[sc]e", "license")
-        text = text.replace(".{0,60}", "").replace(r"(?:\w+ ){1,12}", "its owner ")
+        text = text.replace(".{0,60}", "").replace(r"(?:\w+ ){1,12}", "its owner ").replace("(?= )", "")
+        text = re.sub(r"\((?!\?)", "(?:", text)
         text = re.sub(r"\[(\w+)\]", lambda m: m[1][choice % len(m[1])], text)
         while (inner := re.search(r"\(\?:([^()]*)\)(\??)", text)):
             options = inner[1].split("|") + [""] * bool(inner[2])
@@ -202,6 +215,35 @@ def test_every_license_rule_is_reached():
             assert license_scan.detect(f" {text} {rule.keyword.strip()} "), (rule, text)
 
 
+def test_contained_detections_equal_comparing_all_pairs():
+    rng, order = random.Random(7), {p: license_scan.Rule("x", p, 0.5, "", re.compile("")) for p in (1, 2, 3)}
+    for _ in range(300):
+        found = [license_scan.Detection(start, start + rng.randrange(1, 9), rng.choice("ab"), order[rng.choice([1, 2, 3])])
+                 for start in rng.choices(range(15), k=rng.randrange(12))]
+        taken = []
+        for f in sorted(set(found), key=lambda f: (-f.rule.priority, f.start - f.end, f.start, f.label)):
+            if not any(t.start <= f.start and f.end <= t.end for t in taken):
+                taken.append(f)
+        assert sorted(taken, key=lambda f: f[:3]) == sorted(license_scan.outermost(list(set(found))), key=lambda f: f[:3])
+
+
+def test_many_mentions_take_little_time():
+    text = " " + "under the mit license or the apache license " * 8000
+    began = time.process_time()
+    assert len(license_scan.detect(text)) == 16_000 and time.process_time() - began < 2
+
+
+def test_base_phrases_of_random_texts_equal_plain_python(spark):
+    rng = random.Random(5)
+    words = ["MIT", "license", "apache", "general", "public", "the", "License", "é1"]
+    rows = [(i, rng.choice([" ", ", ", "\n"]).join(rng.choices(words, k=rng.randrange(40)))) for i in range(500)]
+    for row in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", dict(rows)[row.doc_id].lower())
+        places = [(i, label) for i in range(len(own)) for phrase, label in license_scan.PHRASES.items() if own[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert row[1:6] == (len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+
+
 def test_license_phrases_equal_plain_python(spark, odd_docs, no_docs):
     text = "MIT license mit-license; x General Public License. Apache\nLicense"
     rows = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
