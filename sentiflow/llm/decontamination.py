@@ -55,10 +55,14 @@ def closest(item: str, text: str) -> tuple[int, int]:
 
 
 class Finder:
-    """Searches texts for benchmark items; ``errors`` is the share of an item's characters that may differ."""
+    """Searches texts for benchmark items; ``errors`` is the share of an item's characters that may differ.
+
+    An item too short for any error only counts as whole words.
+    """
 
     def __init__(self, items: list[tuple[int, str]], errors: float):
-        self.items = [(i, t, int(len(t) * errors)) for i, t in items if t]
+        budgets = [(i, t, int(len(t) * errors)) for i, t in items if t]
+        self.items = [(i, t if budget else f" {t} ", budget) for i, t, budget in budgets]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
@@ -72,6 +76,7 @@ class Finder:
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """Item, end of the passage and distance for each item in ``text``, at its closest place."""
+        size, text = len(text), f" {text} "
         best: dict[int, tuple[int, int]] = {}
         tried: set[tuple[int, int]] = set()
         for last, places in self.pieces.iter(text) if len(self.pieces) else ():
@@ -85,7 +90,7 @@ class Finder:
                 distance, end = closest(item, text[low:max(0, start + len(item) + budget)])
                 if distance <= budget:
                     best[number] = min(best.get(number, (distance, low + end)), (distance, low + end))
-        return [(self.items[n][0], end, distance) for n, (distance, end) in sorted(best.items())]
+        return [(self.items[n][0], min(size, end - (1 if self.items[n][2] else 2)), distance) for n, (distance, end) in sorted(best.items())]
 
 
 _FINDERS: dict[int, Finder] = {}

@@ -92,6 +92,31 @@ def test_closest_is_the_edit_distance():
         assert dc.closest(item, text)[0] == edit_distance_inside(item, text)
 
 
+def test_search_equals_comparing_every_item_with_every_text():
+    """Texts made up for the test, with items in which a known number of characters was changed, dropped or doubled."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcde", k=rng.randrange(1, 7)))
+    items = [(i, " ".join(word() for _ in range(rng.choice([1, 3, 8, 16])))) for i in range(30)]
+    finder, hits = dc.Finder(items, 0.05), 0
+    for _ in range(150):
+        planted = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(5)):
+            planted[rng.randrange(len(planted))] = rng.choice(["", "x", "ab"])
+        text = " ".join([*(word() for _ in range(rng.randrange(9))), *"".join(planted).split(), *(word() for _ in range(rng.randrange(9)))])
+        expected = {}
+        for i, item in items:
+            budget = int(len(item) * 0.05)
+            distance = edit_distance_inside(item, text) if budget else int(f" {item} " not in f" {text} ")
+            if distance <= budget:
+                expected[i] = distance
+        found = finder.find(text)
+        assert {i: distance for i, _, distance in found} == expected
+        assert all(0 < end <= len(text) for _, end, _ in found)
+        hits += len(found)
+    assert hits > 50
+    assert not dc.Finder([(1, "art")], 0.05).find("we start the engine") and dc.Finder([(1, "art")], 0.05).find("art") == [(1, 3, 0)]
+
+
 def test_benchmark_items_are_found_within_the_budget(spark, odd_docs, no_docs):
     item = "The quick brown fox jumps over the lazy dog while eleven wizards watch it from afar."
     near, far = item.replace("fox", "fax").replace("afar", "afa"), item[::-1]
