@@ -55,3 +55,18 @@ def tables_odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="sentiflow-run-")
+
+
+@pytest.fixture()
+def quick_fit(monkeypatch):
+    """Fit only the plain SVM, and note each time that models are trained."""
+    from sentiflow.operators import training as tr
+    fits = []
+
+    def fit(frame, settings=None):
+        fits.append(frame.count())
+        model = tr.svm_tf_estimator(tr.TrainingSettings()).fit(frame)
+        return tr.TrainedModels(models={"svm_tf": model}, indexer=None, grids={})
+
+    monkeypatch.setattr(tr, "fit_models", fit)
+    return fits
