@@ -150,3 +150,12 @@ def count_code_points(c: Column | str) -> Column:
 def is_blank_line(c: Column | str) -> Column:
     """True for an empty string or one made only of spaces."""
     return F.rtrim(_col(c)) == F.lit("")
+
+
+def mentioned_accounts(c: Column | str) -> Column:
+    """The distinct accounts a text mentions, lower-cased and without ``@``.
+
+    An ``@`` inside a word, as in a mail address, mentions nobody.
+    """
+    names = F.regexp_extract_all(_col(c), F.lit(r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), F.lit(1))
+    return F.array_distinct(F.transform(names, F.lower))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions.text import mentioned_accounts
 from sentiflow.operators import frames as fr
 from sentiflow.operators import words as wd
 from sentiflow.plans import corpus
@@ -50,9 +51,8 @@ def mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     not matter, and a message that names an account twice counts once.
     """
     logs = tb.as_logged_predictions(tb.read_prediction_log(spark, tables_dir))
-    names = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"), F.lit(1))
     named = (logs.where(F.contains("text", F.lit("@"))).groupBy("model", "text", "prediction").agg(F.count("*").alias("n"))
-             .select("model", "text", "prediction", "n", F.explode_outer(F.array_distinct(F.transform(names, F.lower))).alias("account"))
+             .select("model", "text", "prediction", "n", F.explode_outer(mentioned_accounts("text")).alias("account"))
              .where("account is not null"))
     copies = lambda value: F.coalesce(F.sum(F.when(F.col("prediction") == value, F.col("n"))), F.lit(0)).alias(f"p{value}")
     per_text = named.groupBy("model", "account", "text").agg(F.sum("n").alias("n"), copies(1), copies(0))
