@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidatorModel
@@ -57,8 +58,16 @@ def load_model(path: str, model_class: str):
 
 
 def load_models(root: str, classes: Mapping[str, str]) -> dict:
-    """Load ``root/<name>`` for every (name, class) of a catalog."""
-    return {name: load_model(f"{root}/{name}", cls) for name, cls in sorted(classes.items())}
+    """Load ``root/<name>`` for every (name, class) of a catalog.
+
+    A model is many small files, each read by a job of its own, so the models
+    are loaded side by side.
+    """
+    if not classes:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(classes), thread_name_prefix="load") as pool:
+        futures = {name: pool.submit(load_model, f"{root}/{name}", cls) for name, cls in sorted(classes.items())}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def catalog_classes(catalog: DataFrame) -> dict[str, str]:
