@@ -50,7 +50,7 @@ def features(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     until = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(data))
     owners, hashes = [np.arange(len(vocabulary))], [wd.hash_words(vocabulary)]
     run = np.zeros(len(data), _U)
-    for k in range(5):
+    for k in range(min(5, len(data))):
         run[:len(data) - k] += (data[k:].astype(_U) + _U(1)) * wd.mix(np.array([k + 1], _U))
         if k >= 2:
             inside = until > k

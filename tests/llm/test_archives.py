@@ -4,6 +4,7 @@ import base64
 import glob
 import gzip
 import hashlib
+import random
 
 from sentiflow.llm import preferences, warc_archive
 from sentiflow.llm.storage import Workspace
@@ -76,3 +77,24 @@ def test_preferences_share_their_common_turns(spark):
     assert [found[1].rejected[s.start:s.start + s.length] for s in found[1].rejected_loss] == ["No!!<|end|>\n"]
     assert (found[2].common_turns, found[2].chosen, found[2].rejected_loss) == (1, "", [])
     assert found[3].common_turns == 0 and found[3].rejected == "<||>\n<|end|>\n" and found[4].prompt == ""
+
+
+def test_random_preferences_equal_plain_python(spark):
+    # Made-up turns from few roles and texts, so that many conversations share some.
+    rng = random.Random(6)
+    turns = lambda: [(rng.choice(["user", "assistant", None]), rng.choice(["é", "{role}", "", None])) for _ in range(rng.randrange(5))]
+    rows = []
+    for i in range(400):
+        shared = turns()
+        rows.append((i, shared + turns(), shared + turns()))
+    turn = "array<struct<role:string,text:string>>"
+    found = preferences.format_preferences(spark.createDataFrame(rows, f"pair_id long, chosen {turn}, rejected {turn}")).collect()
+    assert len(found) == len(rows)
+    render = lambda held: "".join(f"<|{role or ''}|>\n{text or ''}<|end|>\n" for role, text in held)
+    for row in found:
+        _, chosen, rejected = rows[row.pair_id]
+        common = next((k for k, (a, b) in enumerate(zip(chosen, rejected, strict=False)) if a != b), min(len(chosen), len(rejected)))
+        assert row.common_turns == common and row.prompt == render(chosen[:common])
+        for held, text, spans in ((chosen, row.chosen, row.chosen_loss), (rejected, row.rejected, row.rejected_loss)):
+            assert text == render(held[common:])
+            assert [text[s.start:s.start + s.length] for s in spans] == [f"{t or ''}<|end|>\n" for role, t in held[common:] if role == "assistant"]

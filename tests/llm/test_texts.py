@@ -106,6 +106,36 @@ def test_junk_is_rejected_in_languages_with_few_or_no_labels(spark):
     assert {r.doc_id for r in verdicts} == {2000, 2001}
 
 
+def test_verdicts_equal_plain_python(spark):
+    """Made-up texts around every limit, in a language with its own cutoffs, one with few labels and none."""
+    rng = random.Random(9)
+
+    def text():
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(rng.choice([49, 50, 51, 80]))]
+        words += words[:3] * rng.choice([0, 0, 0, 5, 20, 40])
+        marked = rng.choice([0, 0, 0.05, 0.3])
+        return "".join(w + rng.choice([" ", "\n"]) + ("&&& " if rng.random() < marked else "") for w in words)
+
+    rows = [(i, text(), rng.choice(["en"] * 20 + ["de", None])) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    measured = {r.doc_id: r for r in quality_rules.measure_texts(docs.selectExpr("doc_id", "text", "lang as stratum")).collect()}
+    clean = [i for i, t, _ in rows if "&" not in t]
+    labels = spark.createDataFrame([(i, 1) for i in clean], "doc_id long, quality int")
+    good = quality_rules.measure_texts(docs.selectExpr("doc_id", "text", "coalesce(lang, '') as stratum"))
+    cutoffs = {(r.stratum, r.rule): r.cutoff for r in quality_rules.certified_cutoffs(good, labels, quality_rules.Risk()).collect()}
+    assert (None, "symbols") in cutoffs
+    verdicts = quality_rules.judge_documents(docs, labels, Workspace(spark, "test")).collect()
+    assert len(verdicts) == len(rows)
+    for row in verdicts:
+        m, lang = measured[row.doc_id], rows[row.doc_id][2] or ""
+        shares = {"symbols": m.n_symbols / m.word_chars, "capitals": m.n_capitals / m.word_chars,
+                  "repeated_lines": m.n_dup_lines / max(1, m.n_lines), "repeated_words": m.n_repeat_words / m.n_words}
+        failed = m.n_words < 50 or 100 * m.n_repeat_words > 50 * m.n_words
+        above = any(share > cutoffs.get((lang, rule), 1) for rule, share in shares.items())
+        assert (row.base_failed, row.kept) == (failed, not failed and not above), row.doc_id
+    assert {(r.base_failed, r.kept) for r in verdicts} == {(True, False), (False, True), (False, False)}
+
+
 def test_classifier_separates_held_out_texts(spark, odd_docs, no_docs):
     rng = np.random.default_rng(0)
     word = lambda: "".join(rng.choice(list("aeioustrn"), 5))
@@ -122,6 +152,27 @@ def test_classifier_separates_held_out_texts(spark, odd_docs, no_docs):
     assert {r.score for r in quality_classifier.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
+def test_quality_scores_equal_plain_averages(spark):
+    rng, buckets = random.Random(4), 512
+    odds = np.random.default_rng(4).normal(size=buckets + 1)
+    words = ["a", "ab", "über", "word", "word", "longer-word", "x" * 300, "日本語"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(200)] + ["", None, " \n", "a", "a a a"]
+
+    def word_odds(word):
+        _, found = quality_classifier.features(pa.array([word]), buckets)
+        length = len(word.encode()) + 2
+        assert len(found) == 1 + sum(max(0, length - k + 1) for k in (3, 4, 5)) and found.min() > 0
+        return np.mean(odds[found])
+
+    value = {w: word_odds(w) for w in set(words)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in quality_classifier.score_quality(docs, odds).collect():
+        own = words_of(texts[row.doc_id])
+        total = sum(value[w] for w in own) + odds[0] * sum(a == b for a, b in zip(own, own[1:], strict=False))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-total / max(1, len(own)) - odds[buckets])))
+        assert row.predicted == (row.score >= 0.5)
+
+
 def test_word_scores_equal_plain_python(spark, odd_docs, no_docs):
     found = context_tree.score_texts(odd_docs, Workspace(spark, "test"), "doc_id in (2, 10)").collect()
     lower = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in words_of(t)] + [None]
