@@ -1,6 +1,7 @@
 """Language-model scores from context-tree weighting over bytes, with word statistics beside them.
 
 The model predicts each byte from the bytes before it, as eight binary choices.
+Like the words, bytes are looked at with A-Z lower-cased.
 For every context of up to six bytes and every choice, a Krichevsky-Trofimov
 estimate is made from the training texts.  Context-tree weighting then mixes
 the estimates of all depths by how well each predicted the training texts; a
@@ -40,12 +41,12 @@ _GATHER = pow(_SPREAD, -1, 1 << 24)
 
 
 def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts end to end with gaps between and before them, and where each text begins."""
+    """All texts, lower-cased, end to end with gaps between and before them, and where each text begins."""
     data, starts = wd.text_buffers(texts)
     lengths = np.diff(starts)
     begin = starts[:-1] + _GAP * np.arange(1, len(starts))
     spaced = np.zeros(len(data) + _GAP * len(starts), np.uint8)
-    spaced[np.arange(len(data)) + np.repeat(begin - starts[:-1], lengths)] = data
+    spaced[np.arange(len(data)) + np.repeat(begin - starts[:-1], lengths)] = wd.LOWER_CASE[data]
     return spaced, np.append(begin, len(spaced))
 
 
@@ -137,7 +138,9 @@ def short_contexts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
 
     ``codes`` are three bytes as one number with their ``counts``.  Returns the
     two-byte contexts seen, and a table with a row for each of them, then one
-    for each of the 256 last bytes, for unseen pairs.
+    for each of the 256 last bytes, for unseen pairs.  The table is in double
+    precision: a choice made 20 million times and never otherwise is certain
+    in single precision, and a text that departs from it would be impossible.
     """
     pairs, place = np.unique(codes >> 8, return_inverse=True)
     two = np.zeros((len(pairs), 256))
@@ -151,7 +154,7 @@ def short_contexts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     after_one = one_one[last]
     after_one[:len(pairs)] = np.where(sum(choices[0]) > 0, stop_one[last[:len(pairs)]] * after_one[:len(pairs)]
                                       + (1 - stop_one[last[:len(pairs)]]) * one_two, after_one[:len(pairs)])
-    return pairs, np.where(sum(choices[1])[last] > 0, stop * bit + (1 - stop) * after_one, bit).astype(np.float32)
+    return pairs, np.where(sum(choices[1])[last] > 0, stop * bit + (1 - stop) * after_one, bit)
 
 
 def code_scores(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -189,7 +192,7 @@ def code_scores(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, table:
             below = total
             nodes.insert(0, (first, node, times > 0, one, stop))
         first = nodes[0][0]
-        one = table[row[first], 1 << level | (short[first] & 255) >> (8 - level)].astype(np.float64)
+        one = table[row[first], 1 << level | (short[first] & 255) >> (8 - level)]
         times, ones = (np.add.reduceat(x, first) for x in (seen[0], seen[0] * (keys[0] >> np.uint64(7 - level) & np.uint64(1))))
         _, stop = _mix((times - ones) * np.log1p(-one) + ones * np.log(one), below)
         nodes[0] = (np.arange(len(first)), *nodes[0][1:])
@@ -380,7 +383,7 @@ def score_texts(docs: DataFrame, work: Workspace, held_out: str) -> DataFrame:
     - ``doc_id``, ``held_out``, ``n_tokens``, and ``n_known``, the tokens that training texts hold;
     - ``train_tokens``: tokens of all training texts;
     - ``base_score``: log10 probability by word counts with one added to each;
-    - ``score``: log10 probability by the byte model, and ``bits_per_byte``, its code length with the end.
+    - ``score``: log10 probability of the lower-cased text by the byte model, and ``bits_per_byte``, its code length with the end.
     """
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     blocks = work.store(rows.mapInArrow(lean(_read_blocks), _BLOCKS), "blocks")

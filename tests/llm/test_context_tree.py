@@ -15,12 +15,12 @@ SHORT, LONG = 2, 6
 
 
 def plain_scorer(training):
-    """Log10 probability of a text, from one dictionary of counts for every context, choice and bit."""
+    """Log10 probability of a lower-cased text, from one dictionary of counts for every context, choice and bit."""
     seen = Counter()
     longer = {}
 
     def steps(text):
-        data = bytes(LONG) + (text or "").encode() + b"\0"
+        data = bytes(LONG) + (text or "").encode().lower() + b"\0"
         for i in range(LONG, len(data)):
             yield data[i - LONG:i], f"{data[i]:08b}"
 
@@ -101,3 +101,22 @@ def test_windows_do_not_change_counts_or_scores(monkeypatch):
     monkeypatch.setattr(context_tree, "WINDOW", 37)
     assert all(np.array_equal(a, b) for a, b in zip(whole, context_tree._count_codes(texts, held), strict=True))
     assert np.allclose(scores, context_tree.text_scores(texts, whole[0], each))
+
+
+def test_scores_stay_finite_where_a_choice_was_made_many_million_times():
+    letters = lambda text: np.frombuffer(text.encode(), np.uint8)
+    seen = np.sort(context_tree._codes(np.concatenate([np.zeros(5, np.uint8), letters("the"), np.zeros(5, np.uint8), letters("th!")])))
+    usual = context_tree._codes(np.concatenate([np.zeros(4, np.uint8), letters("the")]))[0]
+    counts = np.where(seen == usual, 40_000_000, 0)
+    short = context_tree._short_codes(seen)
+    order = np.argsort(short)
+    scores = context_tree.code_scores(seen, counts, *context_tree.short_contexts(short[order][counts[order] > 0], counts[order][counts[order] > 0]))
+    assert np.isfinite(scores).all()
+    assert -1e-5 < scores[seen == usual][0] <= 0
+
+
+def test_upper_case_scores_like_lower_case(spark):
+    rows = [(i, "the cat and the hat") for i in range(9)] + [(9, "THE CAT AND THE HAT"), (10, "the cat and the hat")]
+    found = context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), Workspace(spark, "test"), "doc_id > 8").collect()
+    scores = {row.doc_id: row.score for row in found}
+    assert scores[9] == scores[10]
