@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import functions as F
 
 from sentiflow.operators import features as fx
 from sentiflow.operators import training as tr
@@ -52,3 +53,19 @@ def test_shared_features_give_the_metrics_of_separate_fits(spark):
                            numFolds=2, foldCol="fold", parallelism=1).fit(frame)
     assert [round(m, 9) for m in found.avgMetrics] == [round(m, 9) for m in plain.avgMetrics]
     assert found.bestModel.stages[1].getNumFeatures() == plain.bestModel.stages[1].getNumFeatures()
+    assert found.bestModel.stages[2].coefficients.toArray().round(9).tolist() == plain.bestModel.stages[2].coefficients.toArray().round(9).tolist()
+
+
+def test_a_search_makes_features_once_per_setting_and_once_for_the_refit(spark):
+    estimator, grid = _search()
+    frame = _texts(spark)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        made.add(1)
+        return text
+
+    watched = frame.withColumn("text", counted.asNondeterministic()("text"))
+    tr.cross_validator(estimator, grid, BinaryClassificationEvaluator(), tr.TrainingSettings()).fit(watched)
+    assert made.value == 3 * frame.count()
