@@ -3,13 +3,14 @@
 import threading
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, Evaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from sentiflow.operators import features as fx
 from sentiflow.operators import training as tr
+from sentiflow.operators.forests import cut_forest
 
 
 def _texts(spark):
@@ -69,3 +70,49 @@ def test_a_search_makes_features_once_per_setting_and_once_for_the_refit(spark):
     watched = frame.withColumn("text", counted.asNondeterministic()("text"))
     tr.cross_validator(estimator, grid, BinaryClassificationEvaluator(), tr.TrainingSettings()).fit(watched)
     assert made.value == 3 * frame.count()
+
+
+def _forest_search():
+    hashing, forest = fx.hashing_tf(100), RandomForestClassifier(numTrees=6, seed=3)
+    grid = (ParamGridBuilder().addGrid(forest.maxDepth, [1, 2, 5]).addGrid(forest.impurity, ["entropy", "gini"])
+            .addGrid(hashing.numFeatures, [4, 50]).build())
+    return Pipeline(stages=[fx.tokenizer(), hashing, forest]), grid
+
+
+def _noisy_texts(spark):
+    rows = [(i, int(i * 7919 % 13 < 6), " ".join(f"w{i * k * k % 31}" for k in range(1, 3 + i % 6))) for i in range(400)]
+    return tr.with_folds(spark.createDataFrame(rows, "id long, label int, text string"), tr.TrainingSettings()).coalesce(1).persist()
+
+
+def test_a_forest_cut_at_a_depth_is_the_one_grown_to_it(spark):
+    rows = fx.hashing_tf(50).transform(fx.tokenizer().transform(_noisy_texts(spark)))
+    grow = lambda depth: RandomForestClassifier(numTrees=6, seed=3, maxDepth=depth).fit(rows)
+    trees = lambda forest: forest.toDebugString.split("\n", 1)[1]
+    scores = lambda forest: [r.rawPrediction for r in forest.transform(rows).orderBy("id").collect()]
+    deep = grow(6)
+    for depth in (0, 1, 3, 5, 6):
+        cut, grown = cut_forest(spark, deep, depth), grow(depth)
+        assert trees(cut) == trees(grown)
+        assert scores(cut) == scores(grown)
+        assert cut.getMaxDepth() == depth
+
+
+def test_points_that_differ_in_depth_share_a_fit_and_keep_their_metrics(spark, monkeypatch):
+    estimator, grid = _forest_search()
+    frame = _noisy_texts(spark)
+    plain = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
+                           numFolds=2, foldCol="fold", parallelism=4).fit(frame)
+    fits, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, rows: fits.append(self.getMaxDepth()) or fit(self, rows))
+    found = tr.cross_validator(estimator, grid, BinaryClassificationEvaluator(), tr.TrainingSettings(parallelism=4)).fit(frame)
+    assert [round(m, 9) for m in found.avgMetrics] == [round(m, 9) for m in plain.avgMetrics]
+    assert found.bestModel.stages[2].toDebugString.split("\n", 1)[1] == plain.bestModel.stages[2].toDebugString.split("\n", 1)[1]
+    # Two folds of two impurities and two widths, and the refit.
+    assert len(fits) == 2 * 2 * 2 + 1
+
+
+def test_fewer_fits_run_at_once_the_more_parts_each_reads(spark):
+    cores = spark.sparkContext.defaultParallelism
+    at_once = [tr.TrainingSettings().for_session(spark, tasks).parallelism for tasks in (1, 2 * cores, 100 * cores)]
+    assert at_once == [max(2, cores), 2, 1]
+    assert tr.TrainingSettings(parallelism=3).for_session(spark, 100 * cores).parallelism == 3
